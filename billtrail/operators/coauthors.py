@@ -106,3 +106,17 @@ def ideology_scores(current_authors: DataFrame, contacts: DataFrame,
 
     return (joined.join(parties.withColumnRenamed("author", "Author"), "Author", "left")
             .select("Author", "party", scaled(0).alias("Influence"), scaled(1).alias("Ideology")))
+
+
+# Reference SQL (DuckDB) for the pair counts.
+COAUTHOR_COUNTS_SQL = """
+WITH cur AS (
+  SELECT DISTINCT a.bill_id, a.leg_id, a.author
+  FROM bill_authors a
+  JOIN (SELECT bill_id, leg_id, max(last_seen_at) AS ts FROM bill_authors GROUP BY bill_id, leg_id) m
+    ON a.bill_id = m.bill_id AND a.leg_id = m.leg_id AND a.last_seen_at = m.ts)
+SELECT x.leg_id, CASE WHEN x.bill_id LIKE 'H%' THEN 'House' ELSE 'Senate' END AS chamber,
+       x.author AS row_author, y.author AS col_author, count(DISTINCT x.bill_id) AS coauthored_bills
+FROM cur x JOIN cur y ON x.bill_id = y.bill_id AND x.leg_id = y.leg_id
+GROUP BY ALL
+"""

@@ -4,7 +4,9 @@ A global ``rank() OVER (ORDER BY …)`` would move every row into one task.
 :func:`global_position` range-partitions on the sort keys instead, ranks
 inside each partition and adds the number of rows in all earlier partitions.
 Equal keys always land in the same range partition, so ties never straddle a
-boundary and the result equals a global rank.
+boundary and the result equals a global rank.  The ranked partitions are
+checkpointed once so that the offsets are computed from exactly the rows
+that were ranked.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from billtrail.functions.ids import bill_number, bill_prefix
+from billtrail.session import shared_dir
 
 
 def natural_keys(id_col: Column | str) -> tuple[Column, Column]:
@@ -42,8 +45,12 @@ def global_position(df: DataFrame, order: Sequence[tuple[Column, bool]], name: s
     ranged = keyed.repartitionByRange(n, *directed).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*directed)
     rank_fn = F.rank() if ties == "rank" else F.row_number()
-    local = ranged.withColumn("_local", rank_fn.over(w))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Range bounds come from sampling, so the ranked partitions are written
+    # once to reliable storage; the partition sizes are then read from the
+    # same rows, never from a second (possibly differently bounded) shuffle.
+    shared_dir(spark)
+    local = ranged.withColumn("_local", rank_fn.over(w)).checkpoint(eager=True)
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     out = local.join(F.broadcast(offsets), "_part")

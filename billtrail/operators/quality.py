@@ -70,3 +70,48 @@ def check_contiguous(ids: DataFrame) -> DataFrame:
                    F.min("number").alias("min_number"),
                    F.max("number").alias("max_number")))
     return groups.where((F.col("n_ids") != F.col("max_number")) | (F.col("min_number") != 1))
+
+
+# Reference SQL (DuckDB) for the checks over the stored tables.
+
+CHECK_REQUIRED_ACTIONS_SQL = """
+SELECT bill_id, leg_id, action_number, action_date, description, first_seen_at, last_seen_at,
+       concat_ws(',', CASE WHEN bill_id IS NULL THEN 'bill_id' END, CASE WHEN leg_id IS NULL THEN 'leg_id' END,
+                 CASE WHEN action_number IS NULL THEN 'action_number' END,
+                 CASE WHEN action_date IS NULL THEN 'action_date' END,
+                 CASE WHEN description IS NULL THEN 'description' END,
+                 CASE WHEN first_seen_at IS NULL THEN 'first_seen_at' END,
+                 CASE WHEN last_seen_at IS NULL THEN 'last_seen_at' END) AS missing
+FROM bill_actions
+WHERE bill_id IS NULL OR leg_id IS NULL OR action_number IS NULL OR action_date IS NULL
+   OR description IS NULL OR first_seen_at IS NULL OR last_seen_at IS NULL
+"""
+
+CHECK_STAGE_VALUES_SQL = """
+SELECT 'stage' AS column_name, stage AS value, count(*) AS n_rows FROM bill_stages
+WHERE stage IS NOT NULL AND stage NOT IN ('Stage 1','Stage 2','Stage 3','Stage 4','Stage 5','Stage 6','Stage 7')
+GROUP BY ALL
+UNION ALL
+SELECT 'after_status', after_status, count(*) FROM bill_stages
+WHERE after_status IS NOT NULL AND after_status NOT IN ('pass', 'fail') GROUP BY ALL
+UNION ALL
+SELECT 'div_class', div_class, count(*) FROM bill_stages
+WHERE div_class IS NOT NULL AND string_split(div_class, ' ')[-1] NOT IN ('complete', 'failed', 'pending')
+GROUP BY ALL
+"""
+
+CHECK_SPINE_CONTIGUOUS_SQL = """
+WITH ids AS (
+  SELECT DISTINCT leg_id, regexp_extract(bill_id, '^([A-Za-z]+)([0-9]+)$', 1) AS prefix,
+         TRY_CAST(regexp_extract(bill_id, '^([A-Za-z]+)([0-9]+)$', 2) AS BIGINT) AS number
+  FROM (SELECT DISTINCT bill_id, leg_id FROM bill_actions)
+  WHERE regexp_matches(bill_id, '^([A-Za-z]+)([0-9]+)$'))
+SELECT leg_id, prefix, count(DISTINCT number) AS n_ids, min(number) AS min_number, max(number) AS max_number
+FROM ids WHERE number > 0 GROUP BY leg_id, prefix
+HAVING count(DISTINCT number) <> max(number) OR min(number) <> 1
+"""
+
+CHECK_UNIQUE_CONTACTS_SQL = """
+SELECT leg_id, district_type, author_id, count(*) AS n_rows
+FROM member_contacts GROUP BY leg_id, district_type, author_id HAVING count(*) > 1
+"""

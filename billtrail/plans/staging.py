@@ -126,3 +126,93 @@ def current_hearing_videos(videos: DataFrame) -> DataFrame:
     picked = pick_one(keyed, ["leg_id", "date", "time", "program_clean", "chamber", "part"],
                       [F.col(LAST).desc_nulls_last(), F.col("video_link").asc_nulls_last()])
     return picked.select("leg_id", "date", "time", "chamber", "program_clean", "part", "video_link")
+
+
+# Reference SQL (DuckDB) for the current-state tables, over tables named as stored.
+
+_MDY = r"CASE WHEN regexp_matches({c}, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
+_KEY = r"regexp_replace(lower(replace({c}, '&', 'and')), '[^a-z0-9]', '', 'g')"
+
+
+def mdy_sql(column: str) -> str:
+    """DuckDB expression parsing an ``M/D/YYYY`` text column to a date."""
+    return _MDY.format(c=column)
+
+
+def key_sql(column: str) -> str:
+    """DuckDB expression for the committee name key."""
+    return _KEY.format(c=column)
+
+
+CURRENT_ACTIONS_SQL = r"""
+WITH snap AS (
+  SELECT a.* FROM bill_actions a
+  JOIN (SELECT bill_id, leg_id, max(last_seen_at) AS ts FROM bill_actions
+        WHERE bill_id IS NOT NULL AND leg_id IS NOT NULL GROUP BY ALL) m
+    ON a.bill_id = m.bill_id AND a.leg_id = m.leg_id AND a.last_seen_at = m.ts)
+SELECT DISTINCT bill_id, leg_id, action_number,
+       coalesce(strftime(""" + mdy_sql("action_date") + r""", '%m/%d/%Y'), action_date) AS action_date,
+       description, comment,
+       CASE WHEN regexp_matches(action_timestamp, '^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$')
+            THEN try_strptime(action_timestamp, '%m/%d/%Y %I:%M:%S %p') END AS action_ts,
+       last_seen_at
+FROM snap
+"""
+
+CURRENT_AUTHORS_SQL = """
+SELECT DISTINCT a.bill_id, a.leg_id, a.author, a.author_type
+FROM bill_authors a
+JOIN (SELECT bill_id, leg_id, max(last_seen_at) AS ts FROM bill_authors
+      WHERE bill_id IS NOT NULL AND leg_id IS NOT NULL GROUP BY bill_id, leg_id) m
+  ON a.bill_id = m.bill_id AND a.leg_id = m.leg_id AND a.last_seen_at = m.ts
+"""
+
+CURRENT_STAGE_ROWS_SQL = r"""
+WITH reached AS (SELECT * FROM bill_stages WHERE stage_text IS NOT NULL AND NOT contains(stage_text, 'Not reached')),
+snap AS (SELECT r.* FROM reached r
+         JOIN (SELECT bill_id, leg_id, max(last_seen_at) AS ts FROM reached GROUP BY ALL) m
+           ON r.bill_id = m.bill_id AND r.leg_id = m.leg_id AND r.last_seen_at = m.ts)
+SELECT bill_id, leg_id, TRY_CAST(right(stage, 1) AS BIGINT) AS stage_num, stage_title,
+       """ + mdy_sql("stage_date") + r""" AS stage_date,
+       CASE WHEN ends_with(div_class, 'failed') OR (ends_with(div_class, 'complete') AND after_status = 'fail')
+            THEN 'Dead' ELSE 'Alive' END AS status
+FROM snap
+"""
+
+CURRENT_BILL_STAGES_SQL = f"""
+SELECT bill_id, leg_id, stage_num, stage_title, stage_date, status FROM ({CURRENT_STAGE_ROWS_SQL})
+QUALIFY row_number() OVER (PARTITION BY bill_id, leg_id, stage_num
+                           ORDER BY stage_date DESC NULLS LAST, stage_title ASC NULLS LAST, status) = 1
+"""
+
+CURRENT_MEETINGS_SQL = f"""
+SELECT leg_id, chamber, committee_name, committee_key, date, time, location, chair, meeting_url,
+       minutes_pdf, witness_list_pdf, committee_code
+FROM (SELECT *, replace(trim(committee), '&', 'and') AS committee_name, {key_sql('committee')} AS committee_key,
+             right(committee_meetings_link, 4) AS committee_code FROM committee_meetings)
+QUALIFY row_number() OVER (PARTITION BY leg_id, chamber, committee_key, date, time
+                           ORDER BY last_seen_at DESC NULLS LAST, first_seen_at DESC NULLS LAST,
+                                    meeting_url ASC NULLS LAST, committee ASC NULLS LAST) = 1
+"""
+
+CURRENT_AGENDA_SQL = f"""
+SELECT bill_id, leg_id, chamber, committee_key, committee, date, time, meeting_url, author
+FROM (SELECT replace(bill_id, ' ', '') AS bill_id, leg_id, chamber, {key_sql('committee')} AS committee_key,
+             committee, date, time, meeting_url, author, last_seen_at, {mdy_sql('date')} AS d
+      FROM meeting_agenda WHERE status = 'scheduled')
+QUALIFY row_number() OVER (PARTITION BY bill_id, leg_id, chamber, committee_key
+                           ORDER BY last_seen_at DESC NULLS LAST, d ASC NULLS LAST, meeting_url ASC NULLS LAST,
+                                    committee ASC NULLS LAST, time ASC NULLS LAST, author ASC NULLS LAST) = 1
+"""
+
+CURRENT_HEARING_VIDEOS_SQL = r"""
+WITH v AS (SELECT *, CASE WHEN chamber = 'Senate'
+                          THEN regexp_replace(replace(program, '&', 'and'), '^Senate Committee on ', '')
+                          ELSE replace(program, '&', 'and') END AS p1
+           FROM hearing_videos)
+SELECT leg_id, date, time, chamber, program_clean, part, video_link
+FROM (SELECT *, regexp_replace(p1, ' \(Part ([IVXLCDM]+)\)$', '') AS program_clean,
+             nullif(regexp_extract(p1, ' \(Part ([IVXLCDM]+)\)$', 1), '') AS part FROM v)
+QUALIFY row_number() OVER (PARTITION BY leg_id, date, time, program_clean, chamber, part
+                           ORDER BY last_seen_at DESC NULLS LAST, video_link ASC NULLS LAST) = 1
+"""
