@@ -85,3 +85,12 @@ def decode_chamber_tag(tag: Column | str) -> Column:
     """Committee element tag ``house``/``senate`` to House/Senate; else Unknown."""
     tag = F.col(tag) if isinstance(tag, str) else tag
     return F.when(tag == "house", "House").when(tag == "senate", "Senate").otherwise("Unknown")
+
+
+def agenda_session_code(leg_id: Column | str) -> Column:
+    """Agenda rows carry ``89`` for a regular session; give it the full code ``89R``.
+
+    Special sessions (``891``) already carry their full code.
+    """
+    leg_id = F.col(leg_id) if isinstance(leg_id, str) else leg_id
+    return F.when(F.length(leg_id) == 2, F.concat(leg_id, F.lit("R"))).otherwise(leg_id)

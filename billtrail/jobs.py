@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from billtrail.operators import coauthors as coauthor_ops
 from billtrail.operators import quality, rollups, spine
 from billtrail.operators.history import compact_history
-from billtrail.plans import documents, features, ingest, shred, staging, votes
+from billtrail.plans import documents, features, ingest, reports, shred, staging, votes
 from billtrail.session import new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
 from billtrail.sources import bill_xml
@@ -340,3 +340,31 @@ def export_text_table(spark, tables_dir):
     path = new_output_dir(spark, "contacts-export")
     write_text_table(_t(spark, tables_dir, "member_contacts"), path)
     return read_curated_sheet(spark, path)
+
+
+# Reports --------------------------------------------------------------------
+
+def _report_inputs(spark, tables_dir):
+    return dict(docs=_docs(spark, tables_dir), actions=_t(spark, tables_dir, "bill_actions"),
+                authors=_t(spark, tables_dir, "bill_authors"), stages=_t(spark, tables_dir, "bill_stages"),
+                tags=_t(spark, tables_dir, "bill_tags"), contacts=_t(spark, tables_dir, "member_contacts"),
+                meetings=_t(spark, tables_dir, "committee_meetings"),
+                agenda=_t(spark, tables_dir, "meeting_agenda"), videos=_t(spark, tables_dir, "hearing_videos"))
+
+
+def tracker(spark, tables_dir):
+    """The bill tracker: one row per possible bill number with status, authors,
+    documents, stage, committees and first hearings."""
+    return reports.tracker(**_report_inputs(spark, tables_dir))
+
+
+def bills_past_committee(spark, tables_dir, prefix: str = "HB"):
+    """Tracker rows of House bills that have left committee."""
+    return reports.bills_past_committee(tracker(spark, tables_dir), _t(spark, tables_dir, "bill_stages"), prefix)
+
+
+def bills_by_hearing_date(spark, tables_dir):
+    """Scheduled agenda items with their documents and videos."""
+    return reports.bills_by_hearing_date(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"),
+                                         _t(spark, tables_dir, "committee_meetings"),
+                                         _t(spark, tables_dir, "hearing_videos"))

@@ -41,7 +41,7 @@ BILL_DOC = _struct(("bill", _struct(
     ("session", _struct(("session_id", L), ("session_tag", S), ("session_title", S), ("session_name", S))),
     ("url", S), ("status", L), ("status_date", S), ("bill_number", S), ("bill_type", S),
     ("body", S), ("current_body", S), ("title", S), ("description", S),
-    ("committee", _struct(("committee_id", L), ("name", S)))))))
+    ("committee", _struct(("committee_id", L), ("name", S))))))
 
 BULK_BILL_COLUMNS = ["legiscan_bill_id", "change_hash", "session_id", "session_tag", "session_title",
                      "session_name", "url", "status", "status_date", "bill_number", "bill_type", "body",
