@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from billtrail.operators import coauthors as coauthor_ops
 from billtrail.operators import quality, rollups, spine
 from billtrail.operators.history import compact_history
+from billtrail.plans import call_to_action as cta
 from billtrail.plans import documents, features, ingest, reports, shred, staging, votes
 from billtrail.session import new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
@@ -368,3 +369,14 @@ def bills_by_hearing_date(spark, tables_dir):
     return reports.bills_by_hearing_date(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"),
                                          _t(spark, tables_dir, "committee_meetings"),
                                          _t(spark, tables_dir, "hearing_videos"))
+
+
+def call_to_action(spark, tables_dir):
+    """Scheduled agenda items with stance, reasons, talking points and comment links."""
+    return cta.call_to_action(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"),
+                              _t(spark, tables_dir, "committee_meetings"), _t(spark, tables_dir, "bill_tags"))
+
+
+def hearing_digest(spark, tables_dir):
+    """The call-to-action report laid out by day and committee for a printable flyer."""
+    return cta.hearing_digest(call_to_action(spark, tables_dir))
