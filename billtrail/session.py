@@ -79,3 +79,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def checkpointed(df):
+    """Write ``df`` once to the shared folder and continue from the written copy.
+
+    For an intermediate result that several branches of one plan read: the
+    branches scan the written rows instead of each recomputing the lineage,
+    and the lineage is cut at storage that survives the loss of an executor.
+    The partitioning of ``df`` is kept, so joins on its keys need no new
+    shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

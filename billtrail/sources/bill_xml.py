@@ -85,13 +85,39 @@ def rejection_reason(content: Column, doc: Column) -> Column:
             .when(not_found, F.lit("not_found")))
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread a batch of landed documents over every core before parsing.
+
+    Parsing is the costly step, and a Parquet file splits only at row-group
+    boundaries, so a small landing (one file, one row group) would be parsed
+    by a single task.  When the scan already yields at least one partition
+    per core, as a large landing does, the documents are left where they are
+    and no raw text is shuffled.  Streams are returned unchanged.
+    """
+    if docs.isStreaming:
+        return docs
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= cores:
+        return docs
+    return docs.repartition(cores)
+
+
 def parse_documents(docs: DataFrame, parts: Iterable[str] = ()) -> DataFrame:
     """Parse landed documents; adds ``doc`` (struct), ``reason``, ``bill_id``, ``doc_leg_id``.
 
     The landing ``leg_id`` column is kept as it is; ``doc_leg_id`` is the
     session taken from the document's own bill attribute.
+
+    Documents are first spread over the cores (:func:`spread_documents`),
+    and each is parsed once.  The optimizer would otherwise push a later
+    filter on ``reason`` below the projection that parses, and evaluate
+    ``from_xml`` in the filter and again in the projection.  Emitting the
+    parsed struct from a one-element ``explode`` keeps such filters above the
+    parse, since a filter on a generated column cannot move below its
+    generator.
     """
-    parsed = docs.withColumn("doc", F.from_xml(F.col("content"), document_schema(parts), XML_OPTIONS))
+    parsed_once = F.explode(F.array(F.from_xml(F.col("content"), document_schema(parts), XML_OPTIONS)))
+    parsed = spread_documents(docs).select("*", parsed_once.alias("doc"))
     bill_id, leg_id = split_bill_attribute(F.col("doc._bill"))
     return (parsed
             .withColumn("reason", rejection_reason(F.col("content"), F.col("doc")))
