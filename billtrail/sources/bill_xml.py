@@ -125,30 +125,41 @@ def parse_documents(docs: DataFrame, parts: Iterable[str] = ()) -> DataFrame:
             .withColumn("doc_leg_id", leg_id))
 
 
-def valid_documents(docs: DataFrame, parts: Iterable[str] = ()) -> DataFrame:
-    """Accepted documents as ``(doc_url, fetched_at, bill_id, leg_id, doc)``.
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`parse_documents` as ``(doc_url, fetched_at, bill_id, leg_id, doc)``.
 
-    ``leg_id`` here is the document's own session; the landed text is dropped
-    so later shuffles carry only the parsed parts that a job asked for.
+    ``leg_id`` here is the document's own session.
     """
-    parsed = parse_documents(docs, parts)
     return (parsed.where(F.col("reason").isNull())
             .select("doc_url", "fetched_at", "bill_id", F.col("doc_leg_id").alias("leg_id"), "doc"))
 
 
-def rejected_documents(docs: DataFrame) -> DataFrame:
-    """Rejected documents: ``(doc_url, fetched_at, leg_id, reason, n_copies)``.
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`parse_documents`: ``(doc_url, fetched_at, leg_id, reason, n_copies)``.
 
     One row per distinct ``(doc_url, fetched_at, reason)``; ``n_copies`` counts
     the landed rows behind it and ``leg_id`` is the landing folder's session.
     """
-    parsed = parse_documents(docs)
     return (parsed.where(F.col("reason").isNotNull())
             .groupBy("doc_url", "fetched_at", "reason")
             .agg(F.min("leg_id").alias("leg_id"), F.count(F.lit(1)).alias("n_copies"))
             .select("doc_url", "fetched_at", "leg_id", "reason", "n_copies"))
 
 
+def valid_documents(docs: DataFrame, parts: Iterable[str] = ()) -> DataFrame:
+    """Accepted documents as ``(doc_url, fetched_at, bill_id, leg_id, doc)``.
+
+    ``leg_id`` here is the document's own session; the landed text is dropped
+    so later shuffles carry only the parsed parts that a job asked for.
+    """
+    return accepted_rows(parse_documents(docs, parts))
+
+
+def rejected_documents(docs: DataFrame) -> DataFrame:
+    """Rejected documents with their reason and number of copies (see :func:`rejected_rows`)."""
+    return rejected_rows(parse_documents(docs))
+
+
 class TooManyRejectedDocuments(RuntimeError):
     """Raised when a load rejects more documents than its budget allows."""
 
