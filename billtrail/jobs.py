@@ -17,7 +17,7 @@ from billtrail.operators import coauthors as coauthor_ops
 from billtrail.operators import quality, rollups, spine
 from billtrail.operators.history import compact_history
 from billtrail.plans import call_to_action as cta
-from billtrail.plans import documents, features, ingest, reports, shred, staging, votes
+from billtrail.plans import document_state, documents, features, ingest, reports, shred, staging, votes
 from billtrail.session import new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
 from billtrail.sources import bill_xml
@@ -284,6 +284,37 @@ def pending_documents(spark, tables_dir):
     return documents.pending_documents(_docs(spark, tables_dir))
 
 
+def current_companions(spark, tables_dir):
+    """Each bill's companions in its latest sighting, from the landed documents' history."""
+    return document_state.current_companions(document_state.document_history(_docs(spark, tables_dir), "companions"))
+
+
+def current_links(spark, tables_dir):
+    """Each bill's latest page links, from the landed documents' history."""
+    return document_state.current_links(document_state.document_history(_docs(spark, tables_dir), "links"))
+
+
+def current_subjects(spark, tables_dir):
+    """Each bill's subjects from its latest sighting in the landed documents' subject history.
+
+    Documents here land one by one over many minutes rather than as one
+    session-wide snapshot, so the scope is the bill, not the whole table.
+    """
+    history = document_state.document_history(_docs(spark, tables_dir), "subjects")
+    return document_state.current_subjects(history, scope=["bill_id", "leg_id"])
+
+
+def current_versions(spark, tables_dir):
+    """Each bill's text, analysis and fiscal-note versions from its latest sighting (scope as above)."""
+    history = document_state.document_history(_docs(spark, tables_dir), "versions")
+    return document_state.current_versions(history, scope=["bill_id", "leg_id"])
+
+
+def current_bill_tags(spark, tables_dir):
+    """The hand-kept bill tags without repeated rows."""
+    return document_state.current_bill_tags(_t(spark, tables_dir, "bill_tags"))
+
+
 def id_normalisation(spark, tables_dir):
     """Raw bill ids and session labels with their cleaned form."""
     return documents.id_normalisation(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"))

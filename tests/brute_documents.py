@@ -343,3 +343,39 @@ def refreshed_actions(tables_dir):
             lo, hi = spans.get(k, (minute(f), minute(f)))
             spans[k] = (min(lo, minute(f)), max(hi, minute(f)))
     return Counter({(*k, lo, hi): 1 for k, (lo, hi) in spans.items()})
+
+
+def current_of(tables_dir, rows_of):
+    """Rows of each bill's newest sighting in the history of ``rows_of``'s children.
+
+    The history holds each distinct (bill, child) with its first and last
+    observation minute; the current rows are those whose last sighting is
+    the bill's latest.
+    """
+    last = {}
+    for _, f, b, l, root, _ in valid_docs(tables_dir):
+        for r in rows_of(root):
+            k = (b, l, *r)
+            last[k] = max(last.get(k, minute(f)), minute(f))
+    newest = {}
+    for k, t in last.items():
+        newest[k[:2]] = max(newest.get(k[:2], t), t)
+    return Counter({k: 1 for k, t in last.items() if t == newest[k[:2]]})
+
+
+def current_companions(tables_dir):
+    return current_of(tables_dir, companion_rows)
+
+
+def current_links(tables_dir):
+    return links(tables_dir)
+
+
+def current_subjects(tables_dir):
+    rows = current_of(tables_dir, lambda root: [split_subject(text(s)) for s in root.findall("subjects/subject")])
+    return Counter({(*k, None): n for k, n in rows.items()})
+
+
+def current_versions(tables_dir):
+    rows = current_of(tables_dir, versions_of)
+    return Counter({(*k, None): n for k, n in rows.items()})

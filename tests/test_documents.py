@@ -27,6 +27,10 @@ CASES = {
     "id_normalisation": (jobs.id_normalisation, brute.id_normalisation),
     "refresh_bill_histories": (jobs.refresh_bill_histories, brute.refreshed_actions),
     "author_history_stream": (jobs.author_history_stream, brute.author_history),
+    "current_companions": (jobs.current_companions, brute.current_companions),
+    "current_links": (jobs.current_links, brute.current_links),
+    "current_subjects": (jobs.current_subjects, brute.current_subjects),
+    "current_versions": (jobs.current_versions, brute.current_versions),
 }
 
 
