@@ -210,7 +210,8 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
     """The stage boxes of each bill's stages page.
 
     Inside ``div.bill-status`` each ``stage-box`` div holds the stage label,
-    title and (optionally) date on separate lines; its class ends in the
+    title and (optionally) date on separate lines (a blank line is NULL);
+    its class ends in the
     box's state.  The image that follows a box is named ``pass`` or
     ``fail``, which gives ``after_status`` (NULL without an image).  The
     detail text of a stage comes from the ``div.stageText`` that follows the
@@ -231,12 +232,13 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
     boxes = pages.select(*labels, detail_map.alias("details"),
                          F.explode(F.regexp_extract_all(F.col("content"), F.lit(box_pattern), 0)).alias("box"))
     inner = F.regexp_extract(F.col("box"), r"(?is)^<div[^>]*>(.*?)</div\s*>", 1)
-    lines = F.filter(F.transform(F.split(inner, r"(?i)<br\s*/?>", -1), html_text), lambda x: x != "")
+    lines = F.transform(F.split(inner, r"(?i)<br\s*/?>", -1), html_text)
     image = F.regexp_extract(F.col("box"), r"(?is)(<img\b[^>]*>)\s*$", 1)
     stem = F.regexp_extract(attribute(image, "src"), r"([^/]+?)(?:\.[A-Za-z0-9]+)?$", 1)
     stage = F.get(lines, 0)
     return boxes.select(
-        *labels, stage.alias("stage"), F.get(lines, 1).alias("stage_title"), F.get(lines, 2).alias("stage_date"),
+        *labels, stage.alias("stage"), F.nullif(F.get(lines, 1), F.lit("")).alias("stage_title"),
+        F.nullif(F.get(lines, 2), F.lit("")).alias("stage_date"),
         attribute("box", "class").alias("div_class"), F.nullif(stem, F.lit("")).alias("after_status"),
         F.element_at(F.col("details"), stage).alias("stage_text"))
 
@@ -250,11 +252,14 @@ def read_hearing_videos(house_docs: DataFrame, senate_pages: DataFrame) -> DataF
 
     House documents are JSON arrays of ``{date, time, name, EventUrl}``;
     Senate pages list videos in their first table, with cells date,
-    programme and link, and no time.  Both inputs carry ``leg_id``.
+    programme and link, and no time.  Both inputs carry ``leg_id``.  The
+    House site also archives joint committees: a House document may carry a
+    ``chamber`` label (``House`` when it has none).
     """
-    house = (house_docs.select("leg_id", F.inline(F.from_json("content", HOUSE_VIDEO_SCHEMA)))
+    chamber = F.col("chamber") if "chamber" in house_docs.columns else F.lit("House")
+    house = (house_docs.select("leg_id", chamber.alias("chamber"), F.inline(F.from_json("content", HOUSE_VIDEO_SCHEMA)))
              .select("date", "time", F.col("name").alias("program"), F.col("EventUrl").alias("video_link"),
-                     F.lit("House").alias("chamber"), "leg_id"))
+                     "chamber", "leg_id"))
     rows = senate_pages.select("url", "leg_id", F.explode(_rows_of_first_table(F.col("content"))).alias("tr"))
     cells = rows.where(~F.col("tr").rlike(r"(?i)<th\b")).withColumn("cells", _cells(F.col("tr")))
     senate = cells.where(F.size("cells") >= 3).select(
