@@ -43,6 +43,18 @@ def coauthor_counts(current_authors: DataFrame) -> DataFrame:
             .agg(F.sum("n_bills").cast("bigint").alias("coauthored_bills")))
 
 
+def coauthor_matrix(counts: DataFrame, authors: list[str]) -> DataFrame:
+    """The author-by-author matrix of ``counts``: a row per ``row_author``, a column per author.
+
+    Columns follow ``authors`` (the pivot values are given, so Spark does
+    not first collect them); a cell repeated in ``counts`` is averaged and a
+    missing cell is 0.
+    """
+    wide = counts.groupBy("row_author").pivot("col_author", authors).agg(F.avg("coauthored_bills"))
+    return wide.select("row_author", *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).cast("double").alias(n)
+                                       for n in authors])
+
+
 def roster_parties(contacts: DataFrame, leg_id: str, chamber: str) -> DataFrame:
     """``(author, party)`` of contacts of the session's legislature and chamber, party D or R."""
     district_type = "HD" if chamber == "House" else "SD"
@@ -78,10 +90,8 @@ def ideology_scores(current_authors: DataFrame, contacts: DataFrame,
         return spark.createDataFrame([], schema)
     names = sorted(r["author"] for r in members.collect())
     columns = [f"c{i}" for i in range(len(names))]
-    wide = (counts.groupBy("row_author").pivot("col_author", names)
-            .agg(F.first("coauthored_bills")))
-    wide = wide.select("row_author", *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("double").alias(c)
-                                       for n, c in zip(names, columns)])
+    wide = coauthor_matrix(counts, names)
+    wide = wide.select("row_author", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, columns)])
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(wide).select("row_author", "features")
     k = min(2, len(names))
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(vectors)

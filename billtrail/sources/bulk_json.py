@@ -92,3 +92,41 @@ def read_people(docs: DataFrame) -> DataFrame:
     both = single.unionByName(listed).where(F.col("people_id").isNotNull())
     best = both.groupBy("people_id").agg(F.min(F.struct("_form", *[n for n in names if n != "people_id"])).alias("r"))
     return best.select("people_id", *[F.col(f"r.{n}").alias(n) for n in names if n != "people_id"])
+
+
+# Child lists of a bulk bill document, each a list of objects.
+BULK_CHILDREN = ["progress", "referrals", "calendar", "amendments", "supplements", "votes", "texts", "subjects",
+                 "history", "sponsors"]
+
+
+def read_bulk_children(docs: DataFrame, child: str, element_schema: T.StructType | None = None) -> DataFrame:
+    """One row per element of a bill document's ``child`` list, keyed by ``legiscan_bill_id``.
+
+    Without ``element_schema`` each element arrives as ``fields``, a map of
+    its keys to their values as text, so lists whose members differ in shape
+    load without loss; with a schema the element's fields become columns.
+    ``position`` is the element's 0-based place in its list.
+    """
+    if child not in BULK_CHILDREN:
+        raise ValueError(f"unknown child list {child!r}; expected one of {BULK_CHILDREN}")
+    element = element_schema or T.MapType(S, S)
+    doc = _struct(("bill", _struct(("bill_id", L), (child, T.ArrayType(element)))))
+    parsed = docs.select(F.from_json(F.col("content"), doc)["bill"].alias("b"))
+    rows = parsed.select(F.col("b.bill_id").alias("legiscan_bill_id"),
+                         F.posexplode(F.col(f"b.{child}")).alias("position", "e"))
+    if element_schema is None:
+        return rows.select("legiscan_bill_id", F.col("position").cast("bigint").alias("position"),
+                           F.col("e").alias("fields"))
+    return rows.select("legiscan_bill_id", F.col("position").cast("bigint").alias("position"),
+                       *[F.col(f"e.{f.name}").alias(f.name) for f in element_schema.fields])
+
+
+DATASET_LIST_DOC = _struct(("datasetlist", T.ArrayType(_struct(
+    ("session_id", L), ("session_tag", S), ("session_name", S), ("session_title", S), ("year_start", L),
+    ("dataset_hash", S), ("dataset_date", S), ("access_key", S)))))
+
+
+def read_dataset_list(docs: DataFrame) -> DataFrame:
+    """The bulk data set's catalogue: one row per listed session data set."""
+    parsed = docs.select(F.from_json(F.col("content"), DATASET_LIST_DOC)["datasetlist"].alias("l"))
+    return parsed.select(F.inline("l"))
