@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from billtrail.operators.history import reconcile_snapshot
+from billtrail.plans import ingest
 from billtrail.plans.ingest import quarantine
 from billtrail.schemas import BILL_XML
 from billtrail.sinks.tables import export_text_table, load_audit, write_table
 from billtrail.sources.bill_xml import TooManyRejectedDocuments
 from billtrail.sources.sheets import read_curated_sheet, read_json_lines
+from billtrail.sources.tables import read_table
 
 
 def fresh(label):
@@ -79,3 +81,15 @@ def test_reconcile_snapshot_classes(spark):
            for r in reconcile_snapshot(hist, snap, F.lit(t2).cast("timestamp_ntz")).collect()}
     assert got == {("HB1", "A"): ("seen", t1, t2), ("HB1", None): ("seen", t1, t2),
                    ("HB2", "B"): ("absent", t1, t1), ("HB3", "C"): ("new", t2, t2)}
+
+
+def test_ingest_run_audits_every_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "run")
+    paths = ingest.refresh_bill_histories(spark, read_table(spark, small_dir, "bill_xml"), out, budget=10 ** 6,
+                                          run_at=dt.datetime(2025, 1, 1, 2))
+    audit = {r["table_id"]: r for r in spark.read.parquet(paths["audit"]).collect()}
+    assert set(audit) == {"rejects", *ingest.HISTORIES}
+    for name in ingest.HISTORIES:
+        assert audit[name]["rows"] == spark.read.parquet(paths[name]).count()
+        assert audit[name]["write_disposition"] == "replace"
+    assert audit["rejects"]["rows"] == spark.read.parquet(paths["rejects"]).agg({"n_copies": "sum"}).first()[0]
