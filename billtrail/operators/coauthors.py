@@ -2,7 +2,8 @@
 
 Counts: bills with an identical author set are first collapsed into one row
 with a bill count (map-side partial aggregation), and only then are the
-author pairs of each distinct set emitted and summed.  A set holds distinct
+author pairs of each distinct set emitted and summed, each unordered pair
+once; the symmetric half is added after the sum.  A set holds distinct
 legislator names of one bill, so its pair count is bounded by the square of
 a chamber's roster, whatever the number of bills.
 
@@ -32,15 +33,26 @@ def coauthor_counts(current_authors: DataFrame) -> DataFrame:
     Includes the diagonal, which counts each author's bills; symmetric.
     Returns ``(leg_id, chamber, row_author, col_author, coauthored_bills)``.
     """
-    per_bill = (current_authors.select("bill_id", "leg_id", "author").distinct()
+    # One grouping per bill gives its distinct names (the set is partly built map-side).
+    per_bill = (current_authors.where(F.col("author").isNotNull())
                 .groupBy("bill_id", "leg_id")
-                .agg(F.array_sort(F.collect_list("author")).alias("names"))
+                .agg(F.array_sort(F.collect_set("author")).alias("names"))
                 .withColumn("chamber", chamber_of_bill("bill_id")))
     per_set = per_bill.groupBy("leg_id", "chamber", "names").agg(F.count(F.lit(1)).alias("n_bills"))
-    pairs = (per_set.select("leg_id", "chamber", "n_bills", "names", F.explode("names").alias("row_author"))
-             .select("leg_id", "chamber", "n_bills", "row_author", F.explode("names").alias("col_author")))
-    return (pairs.groupBy("leg_id", "chamber", "row_author", "col_author")
+    # The names of a set are sorted and distinct, so each unordered pair is emitted once, as
+    # (earlier, later) or a name with itself; counts are summed on that half and then mirrored.
+    rows = per_set.select("leg_id", "chamber", "n_bills", "names", F.posexplode("names").alias("i", "row_author"))
+    partners = F.slice(F.col("names"), F.col("i") + 1, F.size("names") - F.col("i"))
+    pairs = rows.select("leg_id", "chamber", "n_bills", "row_author", F.explode(partners).alias("col_author"))
+    half = (pairs.groupBy("leg_id", "chamber", "row_author", "col_author")
             .agg(F.sum("n_bills").cast("bigint").alias("coauthored_bills")))
+    both = F.filter(F.array(F.struct(F.col("row_author").alias("a"), F.col("col_author").alias("b")),
+                            F.when(F.col("row_author") != F.col("col_author"),
+                                   F.struct(F.col("col_author").alias("a"), F.col("row_author").alias("b")))),
+                    lambda x: x.isNotNull())
+    return (half.select("leg_id", "chamber", "coauthored_bills", F.explode(both).alias("p"))
+            .select("leg_id", "chamber", F.col("p.a").alias("row_author"), F.col("p.b").alias("col_author"),
+                    "coauthored_bills"))
 
 
 def coauthor_matrix(counts: DataFrame, authors: list[str]) -> DataFrame:
