@@ -8,9 +8,14 @@ earliest and latest sighting per ``(bill_id, leg_id, author, author_type)``.
 ``min``/``max`` are order-free and idempotent, so late or repeated
 documents give the same result as one batch run and no watermark is needed.
 The aggregation state lives in the checkpoint folder, so a restart resumes
-without loss or double counting.  Each micro-batch writes the complete
-history as a new ``epoch=<batch id>`` partition; a replayed batch overwrites
-its own partition, and readers take the newest epoch.
+without loss or double counting.
+
+The query runs in update mode: each micro-batch writes, as a new
+``epoch=<batch id>`` partition, the merged rows of only the keys it
+changed, so a batch costs what it changed, not the size of the whole
+history.  A replayed batch overwrites its own partition.  Readers merge the
+epochs with the same ``min``/``max``, which gives every key's newest state.
+For a very large state, run the session with the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -62,7 +67,7 @@ def start_author_history_stream(spark: SparkSession, landing: str, out_path: str
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     docs = reader.parquet(landing)
     history = author_history(author_observations(docs))
-    writer = (history.writeStream.outputMode("complete")
+    writer = (history.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_write_epoch(out_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -84,7 +89,6 @@ def landing_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
 
 
 def read_author_history(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest complete author history written by the stream."""
+    """The author history written by the stream: every epoch's rows merged per key."""
     epochs = spark.read.parquet(out_path)
-    newest = epochs.agg(F.max("epoch").alias("epoch"))
-    return epochs.join(F.broadcast(newest), "epoch", "left_semi").select(*KEY, FIRST, LAST)
+    return epochs.groupBy(*KEY).agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
