@@ -85,19 +85,28 @@ def rejection_reason(content: Column, doc: Column) -> Column:
             .when(not_found, F.lit("not_found")))
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Spread a batch of landed documents over every core before parsing.
+# A landing scanned as at most this many partitions counts as small: each scan partition holds at
+# most one split (spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading such a landing
+# moves a few GB at most.
+MAX_SPREAD_PARTITIONS = 64
+
+
+def spread_documents(docs: DataFrame, max_spread_partitions: int = MAX_SPREAD_PARTITIONS) -> DataFrame:
+    """Spread a small batch of landed documents over every core before parsing.
 
     Parsing is the costly step, and a Parquet file splits only at row-group
     boundaries, so a small landing (one file, one row group) would be parsed
-    by a single task.  When the scan already yields at least one partition
-    per core, as a large landing does, the documents are left where they are
-    and no raw text is shuffled.  Streams are returned unchanged.
+    by a single task.  When the scan yields fewer partitions than cores and
+    at most ``max_spread_partitions`` of them, the documents are spread
+    round-robin over the cores.  A larger landing is left where the scan put
+    it: shuffling its raw text would cost more than the parse it spreads.
+    Streams are returned unchanged.
     """
     if docs.isStreaming:
         return docs
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= cores:
+    scanned = docs.rdd.getNumPartitions()
+    if scanned >= cores or scanned > max_spread_partitions:
         return docs
     return docs.repartition(cores)
 

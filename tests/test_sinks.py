@@ -14,7 +14,7 @@ from billtrail.plans import ingest
 from billtrail.plans.ingest import quarantine
 from billtrail.schemas import BILL_XML
 from billtrail.sinks.tables import export_text_table, load_audit, write_table
-from billtrail.sources.bill_xml import TooManyRejectedDocuments
+from billtrail.sources.bill_xml import TooManyRejectedDocuments, spread_documents
 from billtrail.sources.sheets import read_curated_sheet, read_json_lines
 from billtrail.sources.tables import read_table
 
@@ -93,3 +93,12 @@ def test_ingest_run_audits_every_table(spark, small_dir, tmp_path):
         assert audit[name]["rows"] == spark.read.parquet(paths[name]).count()
         assert audit[name]["write_disposition"] == "replace"
     assert audit["rejects"]["rows"] == spark.read.parquet(paths["rejects"]).agg({"n_copies": "sum"}).first()[0]
+
+
+def test_documents_are_spread_only_when_small(spark):
+    one = spark.createDataFrame([("u", "89R", dt.datetime(2025, 1, 1), "<billhistory/>")], BILL_XML).coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_documents(one).rdd.getNumPartitions() == cores
+    assert spread_documents(one, max_spread_partitions=0).rdd.getNumPartitions() == 1
+    many = one.repartition(cores)
+    assert spread_documents(many).rdd.getNumPartitions() == cores
