@@ -130,7 +130,7 @@ def ideology_scores(current_authors: DataFrame, contacts: DataFrame,
             .select("Author", "party", scaled(0).alias("Influence"), scaled(1).alias("Ideology")))
 
 
-# Reference SQL (DuckDB) for the pair counts.
+# SQL stating the expected result (DuckDB) for the pair counts.
 COAUTHOR_COUNTS_SQL = """
 WITH cur AS (
   SELECT DISTINCT a.bill_id, a.leg_id, a.author

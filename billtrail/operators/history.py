@@ -104,7 +104,7 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-# Reference SQL (DuckDB): the action history compacted.
+# SQL stating the expected result (DuckDB): the action history compacted.
 COMPACT_ACTION_HISTORY_SQL = """
 SELECT bill_id, leg_id, action_number, action_date, description, comment, action_timestamp,
        min(first_seen_at) AS first_seen_at, max(last_seen_at) AS last_seen_at

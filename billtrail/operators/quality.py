@@ -72,7 +72,7 @@ def check_contiguous(ids: DataFrame) -> DataFrame:
     return groups.where((F.col("n_ids") != F.col("max_number")) | (F.col("min_number") != 1))
 
 
-# Reference SQL (DuckDB) for the checks over the stored tables.
+# SQL stating the expected result (DuckDB) for the checks over the stored tables.
 
 CHECK_REQUIRED_ACTIONS_SQL = """
 SELECT bill_id, leg_id, action_number, action_date, description, first_seen_at, last_seen_at,

@@ -128,7 +128,7 @@ def current_hearing_videos(videos: DataFrame) -> DataFrame:
     return picked.select("leg_id", "date", "time", "chamber", "program_clean", "part", "video_link")
 
 
-# Reference SQL (DuckDB) for the current-state tables, over tables named as stored.
+# SQL stating the expected result (DuckDB) for the current-state tables, over tables named as stored.
 
 _MDY = r"CASE WHEN regexp_matches({c}, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
 _KEY = r"regexp_replace(lower(replace({c}, '&', 'and')), '[^a-z0-9]', '', 'g')"
