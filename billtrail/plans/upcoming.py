@@ -27,7 +27,9 @@ def upcoming_meetings(items: DataFrame, notices: DataFrame | None = None,
 
     Only the meeting feeds count, and the ``No committee meetings
     scheduled.`` marker item is dropped.  The title is ``<committee> -
-    <M/D/YYYY>``, the description holds ``Time: <time>``, and the chamber
+    <M/D/YYYY>`` (the committee is the text before the last `` -``, the
+    date empty when it is not ``M/D/YYYY``), the description holds ``Time:
+    <time>``, and the chamber
     comes from the feed label.  Place and chair come from the meeting's
     hearing notice (``notices`` as read by
     :func:`~billtrail.sources.pages.read_hearing_notices`), joined on the
@@ -36,7 +38,7 @@ def upcoming_meetings(items: DataFrame, notices: DataFrame | None = None,
     rows = items.where(F.col("feed").isin(*feeds) & (F.trim("title") != NO_MEETINGS))
     chamber = F.initcap(F.regexp_extract("feed", r"_([a-z]+)$", 1))
     out = rows.select(
-        F.trim(F.regexp_extract("title", r"^(.*) - [^-]*$", 1)).alias("committee"), chamber.alias("chamber"),
+        F.trim(F.regexp_extract("title", r"^(.*)\s-(?:\s[^-]*)?$", 1)).alias("committee"), chamber.alias("chamber"),
         F.trim(F.regexp_extract("title", r" - \s*(\d{1,2}/\d{1,2}/\d{4})\s*$", 1)).alias("date"),
         F.trim(F.regexp_extract("description", r"(?i)Time:\s*([^<\n]*)", 1)).alias("time"),
         F.col("link").alias("meeting_url"), "seen_at")

@@ -53,10 +53,17 @@ def elements(col: Column | str, tag: str, attr_pattern: str = "", group: int = 0
     return F.regexp_extract_all(_c(col), F.lit(pattern), group)
 
 
+def _quoted(markup: Column, pattern_before: str) -> Column:
+    """The quoted value that follows ``pattern_before``: ``"…"`` or ``'…'``, each up to its own quote."""
+    double = F.regexp_extract(markup, pattern_before + r'"([^"]*)"', 1)
+    single = F.regexp_extract(markup, pattern_before + r"'([^']*)'", 1)
+    return F.when(markup.rlike(pattern_before + '"'), double).otherwise(single)
+
+
 def attribute(element: Column | str, name: str) -> Column:
     """The value of attribute ``name`` in the element's start tag (NULL when absent)."""
     start = F.regexp_extract(_c(element), r"(?s)^\s*(<[^>]*>)", 1)
-    value = F.regexp_extract(start, rf"""(?i)\b{name}\s*=\s*["']([^"']*)["']""", 1)
+    value = _quoted(start, rf"(?i)\b{name}\s*=\s*")
     return F.when(start.rlike(rf"(?i)\b{name}\s*="), decode_entities(value))
 
 
@@ -302,10 +309,10 @@ def read_member_index(senate_pages: DataFrame, house_pages: DataFrame) -> DataFr
     with districts ``SD-n`` and ``HD-n``.
     """
     blocks = senate_pages.select("url", F.explode(elements("content", "div", r"class\s*=\s*\"mempicdiv\"")).alias("d"))
-    href = F.regexp_extract(F.col("d"), r"""(?i)<a\b[^>]*\bhref\s*=\s*["']([^"']*)["']""", 1)
-    alt = F.regexp_extract(F.col("d"), r"""(?i)<img\b[^>]*\balt\s*=\s*["']([^"']*)["']""", 1)
-    link = absolute_url(F.col("url"), decode_entities(href))
-    senate = blocks.select(F.trim(decode_entities(alt)).alias("Name"), link.alias("page_url"),
+    href = attribute(F.regexp_extract(F.col("d"), r"(?is)(<a\b[^>]*>)", 1), "href")
+    alt = attribute(F.regexp_extract(F.col("d"), r"(?is)(<img\b[^>]*>)", 1), "alt")
+    link = absolute_url(F.col("url"), href)
+    senate = blocks.select(F.trim(alt).alias("Name"), link.alias("page_url"),
                            F.concat(F.lit("SD-"), F.regexp_extract(link, r"(\d+)(?:\.php)?$", 1)).alias("District"))
     members = F.regexp_extract(F.col("content"), r"""(?is)<get-members\b[^>]*:members\s*=\s*'([^']*)'""", 1)
     house = (house_pages.select("url", F.inline(F.from_json(decode_entities(members), HOUSE_MEMBERS_SCHEMA)))
