@@ -332,7 +332,7 @@ def refresh_bill_histories(spark, tables_dir, budget: int = 5, budget_fraction:
         spark, _docs(spark, tables_dir), out,
         existing={"actions": _t(spark, tables_dir, "bill_actions")},
         budget=budget, budget_fraction=budget_fraction)
-    return spark.read.parquet(paths["actions"])
+    return ingest.read_history(spark, paths["actions"], "actions")
 
 
 def author_history_stream(spark, tables_dir):

@@ -46,11 +46,25 @@ def compact_history(history: DataFrame, content: Sequence[str] | None = None) ->
             .select(*content, FIRST, LAST))
 
 
-def merge_history(history: DataFrame, batch: DataFrame, content: Sequence[str] | None = None) -> DataFrame:
-    """Append a stamped batch to a history and compact; nothing is deleted."""
+def merge_history(history: DataFrame, batch: DataFrame, content: Sequence[str] | None = None,
+                  scope: str | None = None) -> DataFrame:
+    """Append a stamped batch to a history and compact; nothing is deleted.
+
+    With ``scope`` (a content column such as ``leg_id``) the history must
+    already be compacted: only its rows whose scope value occurs in the
+    batch are regrouped with the batch, and every other row is copied as it
+    is, so a batch for one session never reshuffles the others.  Scope
+    values compare NULL-safely.
+    """
     content = list(content or content_columns(history))
-    both = history.select(*content, FIRST, LAST).unionByName(batch.select(*content, FIRST, LAST))
-    return compact_history(both, content)
+    history = history.select(*content, FIRST, LAST)
+    batch = batch.select(*content, FIRST, LAST)
+    if scope is None:
+        return compact_history(history.unionByName(batch), content)
+    touched = batch.select(F.col(scope).alias("_scope")).distinct()
+    same = history[scope].eqNullSafe(touched["_scope"])
+    regrouped = compact_history(history.join(touched, same, "left_semi").unionByName(batch), content)
+    return regrouped.unionByName(history.join(touched, same, "left_anti"))
 
 
 def reconcile_snapshot(history: DataFrame, snapshot: DataFrame, at: Column) -> DataFrame:

@@ -8,12 +8,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from billtrail.operators.history import compact_history, merge_history
+from billtrail.plans import ingest
+from billtrail.sources.tables import read_table
 
 SCHEMA = ("bill_id string, leg_id string, description string, "
           "first_seen_at timestamp_ntz, last_seen_at timestamp_ntz")
 BASE = dt.datetime(2025, 1, 1)
 
-row = st.tuples(st.sampled_from(["HB1", "HB2", None]), st.sampled_from(["89R", "891"]),
+row = st.tuples(st.sampled_from(["HB1", "HB2", None]), st.sampled_from(["89R", "891", "88R", None]),
                 st.sampled_from(["Filed", "Filed ", "filed", "", None]),
                 st.integers(0, 5), st.integers(0, 5))
 
@@ -46,3 +48,24 @@ def test_hand_worked_span(spark):
                                 ("HB1", "89R", None, t[1], t[1])], SCHEMA)
     got = {r["description"]: (r["first_seen_at"], r["last_seen_at"]) for r in compact_history(df).collect()}
     assert got == {"A": (t[0], t[2]), "B": (t[1], t[1]), None: (t[0], t[1])}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, max_size=12), st.lists(row, max_size=12))
+def test_scoped_merge_equals_full_merge_on_a_compacted_history(spark, a, b):
+    history, batch = compact_history(frame(spark, a)), frame(spark, b)
+    assert rows_of(merge_history(history, batch, scope="leg_id")) == rows_of(merge_history(history, batch))
+
+
+def test_ingest_writes_sessions_apart_and_reads_them_back(spark, small_dir, tmp_path):
+    docs = read_table(spark, small_dir, "bill_xml")
+    existing = compact_history(read_table(spark, small_dir, "bill_actions"))
+    full = ingest.refresh_bill_histories(spark, docs, str(tmp_path / "full"), {"actions": existing}, budget=10 ** 6)
+    scoped = ingest.refresh_bill_histories(spark, docs, str(tmp_path / "scoped"), {"actions": existing},
+                                           budget=10 ** 6, existing_compacted=True)
+    got = ingest.read_history(spark, scoped["actions"], "actions")
+    assert rows_of(got) == rows_of(ingest.read_history(spark, full["actions"], "actions"))
+    assert dict(got.dtypes)["leg_id"] == "string"
+    assert any(p.name.startswith("leg_id=") for p in (tmp_path / "scoped" / "actions").iterdir())
+    committees = ingest.read_history(spark, scoped["committees"], "committees")
+    assert dict(committees.dtypes)["aye_votes"] == "bigint"
