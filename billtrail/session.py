@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution for
 # partition coalescing and skew-join splitting, UTC so text timestamps parse
-# identically everywhere, and no web UI.
+# identically everywhere, no web UI, and removal of checkpoint files once
+# nothing refers to them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
