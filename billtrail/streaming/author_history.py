@@ -1,32 +1,21 @@
 """The author-history refresh as a Structured Streaming query.
 
 Landed bill documents arrive as files.  Each micro-batch parses its new
-documents, turns their author lists into rows stamped with the document's
-observation minute, and folds them into a streaming aggregation of the
-earliest and latest sighting per ``(bill_id, leg_id, author, author_type)``.
-
-``min``/``max`` are order-free and idempotent, so late or repeated
-documents give the same result as one batch run and no watermark is needed.
-The aggregation state lives in the checkpoint folder, so a restart resumes
-without loss or double counting.
-
-The query runs in update mode: each micro-batch writes, as a new
-``epoch=<batch id>`` partition, the merged rows of only the keys it
-changed, so a batch costs what it changed, not the size of the whole
-history.  A replayed batch overwrites its own partition.  Readers merge the
-epochs with the same ``min``/``max``, which gives every key's newest state.
-For a very large state, run the session with the RocksDB state store.
+documents and turns their author lists into observations stamped with the
+document's observation minute; :mod:`billtrail.streaming.history` folds
+them into the earliest and latest sighting per ``(bill_id, leg_id, author,
+author_type)``, writing only the keys each micro-batch changed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billtrail.operators.history import FIRST, LAST, minute_of
 from billtrail.plans.shred import shred_authors
 from billtrail.schemas import BILL_XML
 from billtrail.sources.bill_xml import valid_documents
+from billtrail.streaming.history import history_of, read_history_stream, start_history_stream
 
 KEY = ["bill_id", "leg_id", "author", "author_type"]
 
@@ -40,15 +29,7 @@ def author_observations(docs: DataFrame) -> DataFrame:
 
 def author_history(observations: DataFrame) -> DataFrame:
     """Earliest and latest sighting per author row."""
-    return observations.groupBy(*KEY).agg(F.min("seen_at").alias(FIRST), F.max("seen_at").alias(LAST))
-
-
-def _write_epoch(out_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(out_path))
-    return write
+    return history_of(observations, KEY)
 
 
 def start_author_history_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str,
@@ -66,12 +47,7 @@ def start_author_history_stream(spark: SparkSession, landing: str, out_path: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     docs = reader.parquet(landing)
-    history = author_history(author_observations(docs))
-    writer = (history.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_epoch(out_path)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_history_stream(author_observations(docs), KEY, out_path, checkpoint, available_now=available_now)
 
 
 def landing_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
@@ -90,5 +66,4 @@ def landing_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
 
 def read_author_history(spark: SparkSession, out_path: str) -> DataFrame:
     """The author history written by the stream: every epoch's rows merged per key."""
-    epochs = spark.read.parquet(out_path)
-    return epochs.groupBy(*KEY).agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
+    return read_history_stream(spark, out_path, KEY).select(*KEY, FIRST, LAST)

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from billtrail.schemas import BILL_XML
-from billtrail.streaming import author_history
+from billtrail.operators.history import compact_history
+from billtrail.streaming import author_history, history
 from helpers import spark_rows
 
 # Made-up bill documents for the test.
@@ -56,3 +57,24 @@ def test_stream_restart_matches_batch(spark):
 
 def author_observations_batch(spark, rows):
     return author_history.author_observations(docs(spark, rows))
+
+
+def test_snapshot_stream_equals_batch_merge(spark):
+    schema = "bill_id string, leg_id string, description string, run_at timestamp_ntz"
+    content = ["bill_id", "leg_id", "description"]
+    t = [dt.datetime(2025, 1, d, 2) for d in (1, 2, 3)]
+    runs = [[("HB1", "89R", "Filed", t[0]), ("HB1", "89R", None, t[0])],
+            [("HB1", "89R", "Filed", t[1]), ("HB2", "89R", "Filed", t[1])],
+            [("HB1", "89R", "Filed", t[0]), ("HB1", "89R", "Referred", t[2])]]
+    root = tempfile.mkdtemp(prefix="snapshot-stream-test-")
+    landing, out, ckpt = (os.path.join(root, p) for p in ("landing", "out", "checkpoint"))
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(landing, f"run={i}"))
+        q = history.start_snapshot_stream(spark, landing + "/*", schema, content, "run_at", out, ckpt)
+        q.awaitTermination()
+        assert q.exception() is None
+    streamed = history.read_history_stream(spark, out, content)
+    every = spark.createDataFrame([r for rows in runs for r in rows], schema)
+    batch = compact_history(every.withColumnsRenamed({"run_at": "first_seen_at"})
+                            .withColumn("last_seen_at", F.col("first_seen_at")))
+    assert spark_rows(streamed) == spark_rows(batch, streamed.columns)
