@@ -22,8 +22,10 @@ from billtrail.session import new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
 from billtrail.sources import bill_xml
 from billtrail.sources.sheets import read_curated_sheet
+from billtrail.schemas import TABLES
 from billtrail.sources.tables import read_table, table_path
 from billtrail.streaming import author_history
+from billtrail.streaming import history as history_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,6 +79,9 @@ def ideology_scores(spark, tables_dir, leg_id: str = "89R", chamber: str = "Hous
 
 # Data-quality checks ----------------------------------------------------------
 
+# Content columns of the action history.
+ACTION_CONTENT = ["bill_id", "leg_id", "action_number", "action_date", "description", "comment", "action_timestamp"]
+
 ACTION_REQUIRED = ["bill_id", "leg_id", "action_number", "action_date", "description",
                    "first_seen_at", "last_seen_at"]
 
@@ -347,6 +352,27 @@ def author_history_stream(spark, tables_dir):
     return author_history.read_author_history(spark, f"{out}/history")
 
 
+def action_history_stream(spark, tables_dir):
+    """The action history folded by a stream over the landed action rows; equals the compacted history.
+
+    Every landed row counts as a sighting at its first and at its last
+    observation, so the stream's result is the batch compaction whatever
+    order the files arrive in.
+    """
+    out = new_output_dir(spark, "action-stream")
+    landing, glob = author_history.landing_of(spark, table_path(tables_dir, "bill_actions"))
+    reader = spark.readStream.schema(TABLES["bill_actions"])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    content = ACTION_CONTENT
+    observations = history_stream.span_observations(reader.parquet(landing), content)
+    query = history_stream.start_history_stream(observations, content, f"{out}/history", f"{out}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return history_stream.read_history_stream(spark, f"{out}/history", content)
+
+
 # Votes ----------------------------------------------------------------------
 
 def member_votes(spark, tables_dir):

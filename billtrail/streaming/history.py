@@ -61,6 +61,15 @@ def read_history_stream(spark: SparkSession, out_path: str, content: Sequence[st
     return epochs.groupBy(*content).agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
 
 
+def span_observations(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Rows that already span a first and last sighting, as two observations each.
+
+    Lets a stream fold an uncompacted history (or another history's rows)
+    in one pass over its source.
+    """
+    return rows.select(*content, F.explode(F.array(FIRST, LAST)).alias("seen_at"))
+
+
 def start_snapshot_stream(spark: SparkSession, landing: str, schema, content: Sequence[str], observed: str,
                           out_path: str, checkpoint: str, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
