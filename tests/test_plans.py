@@ -1,10 +1,13 @@
-"""The reports plan as they should at scale: no nested-loop or Cartesian join, no Python in the plan."""
+"""The reports plan as they should at scale (no nested-loop or Cartesian join, no Python in the plan),
+and the tracker keeps one row per bill number with no gaps."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from billtrail import jobs
+from billtrail.operators import quality
 
 REPORTS = ["tracker", "bills_by_hearing_date", "call_to_action", "member_votes", "bills_past_committee",
            "coauthor_counts", "current_actions", "bill_status"]
@@ -28,3 +31,11 @@ def test_report_plan(spark, small_dir, capsys, name):
 def test_document_features_parse_once(spark, small_dir, capsys):
     plan = physical_plan(jobs.bills_by_hearing_date(spark, small_dir), capsys)
     assert plan.count("from_xml") == 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_tracker_is_unique_and_gap_free(spark, request, folder):
+    tracker = jobs.tracker(spark, request.getfixturevalue(folder))
+    assert quality.check_unique(tracker, ["bill_id", "leg_id"]).count() == 0
+    assert quality.check_contiguous(tracker.select("bill_id", "leg_id")).count() == 0
+    assert tracker.where(F.col("bill_id").isNull() | F.col("leg_id").isNull()).count() == 0
