@@ -1,4 +1,5 @@
-"""Laws of the history merge: idempotent, order-free, and union-compatible."""
+"""Laws of the history merge (idempotent, order-free, union-compatible), of snapshot reconciliation,
+and of the bill-number spine."""
 
 from __future__ import annotations
 
@@ -6,8 +7,11 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from billtrail.operators.history import compact_history, merge_history
+from billtrail.operators import quality
+from billtrail.operators.history import compact_history, merge_history, reconcile_snapshot, stamp_observations
+from billtrail.operators.spine import id_spine
 from billtrail.plans import ingest
 from billtrail.sources.tables import read_table
 
@@ -69,3 +73,28 @@ def test_ingest_writes_sessions_apart_and_reads_them_back(spark, small_dir, tmp_
     assert any(p.name.startswith("leg_id=") for p in (tmp_path / "scoped" / "actions").iterdir())
     committees = ingest.read_history(spark, scoped["committees"], "committees")
     assert dict(committees.dtypes)["aye_votes"] == "bigint"
+
+
+ids = st.tuples(st.sampled_from(["HB", "SB", "hb", "HJR"]), st.integers(0, 40), st.sampled_from(["89R", "891"]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(ids, max_size=15), st.lists(st.sampled_from(["HB 3", "X", "", "12", None]), max_size=3))
+def test_spine_is_unique_and_gap_free(spark, filed, odd):
+    rows = [(f"{p}{n}", leg) for p, n, leg in filed] + [(o, "89R") for o in odd]
+    spine = id_spine(spark.createDataFrame(rows, "bill_id string, leg_id string"))
+    assert quality.check_unique(spine, ["bill_id", "leg_id"]).count() == 0
+    assert quality.check_contiguous(spine.select("bill_id", "leg_id")).count() == 0
+    wanted = {(f"{p}{n}", leg) for p, n, leg in filed if n > 0}
+    assert wanted <= {(r["bill_id"], r["leg_id"]) for r in spine.where("filed").collect()}
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, max_size=10), st.lists(row, max_size=10))
+def test_reconciling_a_later_snapshot_equals_merging_it(spark, a, b):
+    history = compact_history(frame(spark, a))
+    at = BASE + dt.timedelta(days=30)
+    snapshot = frame(spark, b).select("bill_id", "leg_id", "description")
+    reconciled = reconcile_snapshot(history, snapshot, F.lit(at)).drop("change")
+    merged = merge_history(history, stamp_observations(snapshot, F.lit(at)))
+    assert rows_of(reconciled) == rows_of(merged)
