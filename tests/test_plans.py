@@ -15,9 +15,9 @@ FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "
              "FlatMapGroupsInPandas", "MapInPandas"]
 
 
-def physical_plan(df, capsys) -> str:
+def physical_plan(df, capsys, mode: str = "simple") -> str:
     capsys.readouterr()
-    df.explain()
+    df.explain(mode=mode)
     return capsys.readouterr().out
 
 
@@ -39,3 +39,10 @@ def test_tracker_is_unique_and_gap_free(spark, request, folder):
     assert quality.check_unique(tracker, ["bill_id", "leg_id"]).count() == 0
     assert quality.check_contiguous(tracker.select("bill_id", "leg_id")).count() == 0
     assert tracker.where(F.col("bill_id").isNull() | F.col("leg_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["current_actions", "current_authors", "current_bill_stages"])
+def test_session_filter_reaches_the_scan(spark, small_dir, capsys, name):
+    plan = physical_plan(getattr(jobs, name)(spark, small_dir).where(F.col("leg_id") == "89R"), capsys, "formatted")
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("EqualTo(leg_id,89R)" in line for line in scans)
