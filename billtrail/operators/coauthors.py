@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billtrail.functions.ids import chamber_of_bill, legislature_number
+from billtrail.functions.ids import chamber_of_bill
 
 # Upper bound on the side of one co-authorship matrix: a chamber roster is a
 # few hundred members, so anything larger means the input is not a roster.

@@ -15,8 +15,6 @@ entities and turning non-breaking spaces into spaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
