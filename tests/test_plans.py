@@ -46,3 +46,23 @@ def test_session_filter_reaches_the_scan(spark, small_dir, capsys, name):
     plan = physical_plan(getattr(jobs, name)(spark, small_dir).where(F.col("leg_id") == "89R"), capsys, "formatted")
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert scans and all("EqualTo(leg_id,89R)" in line for line in scans)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_tracker_agrees_with_the_feature_jobs(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    tracker = jobs.tracker(spark, tables_dir)
+    bills = jobs.current_bills(spark, tables_dir).select("bill_id", "leg_id", "caption", "last_action_date")
+    key = ["bill_id", "leg_id"]
+    expected = (bills
+                .join(jobs.bill_status(spark, tables_dir).select(*key, "status"), key, "left")
+                .join(jobs.max_position(spark, tables_dir).select(*key, F.col("position_max").alias("position")),
+                      key, "left")
+                .join(jobs.party_share(spark, tables_dir).select(*key, "p_dem"), key, "left")
+                .join(jobs.tag_text_rollup(spark, tables_dir).select(*key, F.col("topics").alias("unique_topics")),
+                      key, "left")
+                .select(*key, "caption", "last_action_date", F.coalesce("status", F.lit("Unassigned")).alias("status"),
+                        "position", "p_dem", "unique_topics"))
+    columns = expected.columns
+    got = tracker.join(bills.select(*key), key, "left_semi").select(*columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
