@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from billtrail import jobs
 from billtrail.operators import quality
+from billtrail.plans import reports
 
 REPORTS = ["tracker", "bills_by_hearing_date", "call_to_action", "member_votes", "bills_past_committee",
            "coauthor_counts", "current_actions", "bill_status"]
@@ -66,3 +67,13 @@ def test_tracker_agrees_with_the_feature_jobs(spark, request, folder):
     columns = expected.columns
     got = tracker.join(bills.select(*key), key, "left_semi").select(*columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_tracker_for_one_session_equals_the_filtered_tracker(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    inputs = jobs._report_inputs(spark, tables_dir)
+    one = reports.tracker(**inputs, sessions=["89R"])
+    every = reports.tracker(**jobs._report_inputs(spark, tables_dir)).where(F.col("leg_id") == "89R")
+    assert one.count() > 0
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, every.collect()), key=repr)
