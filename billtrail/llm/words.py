@@ -45,6 +45,7 @@ class WordTable:
     end: np.ndarray      # byte after each word
     hashes: np.ndarray   # 64-bit hash of each word
     data: np.ndarray     # the texts' bytes, end to end
+    at: np.ndarray       # byte at which each row begins, with the total at the end
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -112,7 +113,7 @@ def word_table(texts: pa.Array, rule: np.ndarray = SPACE_WORDS, lower: bool = Fa
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * up[:-1], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
-    return WordTable(first, start, end, hashes, data)
+    return WordTable(first, start, end, hashes, data, at)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
