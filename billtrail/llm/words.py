@@ -116,11 +116,15 @@ def word_table(texts: pa.Array, rule: np.ndarray = SPACE_WORDS, lower: bool = Fa
     return WordTable(first, start, end, hashes, data, at)
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive words, in order; empty if there are fewer words."""
-    if len(hashes) < size:
-        return np.zeros(0, np.uint64)
+def stretch_hashes(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of the words from ``low`` to before ``high``, for each pair of places."""
     up, down = _Powers.upto(len(hashes) + 1)
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[:-1], out=total[1:])
-    return mix((total[size:] - total[:-size]) * down[:len(hashes) - size + 1] + np.uint64(size))
+    return mix((total[high] - total[low]) * down[low] + (high - low).astype(np.uint64))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` consecutive words, in order; empty if there are fewer words."""
+    low = np.arange(max(0, len(hashes) - size + 1))
+    return stretch_hashes(hashes, low, low + size)
