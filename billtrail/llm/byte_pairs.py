@@ -169,6 +169,18 @@ def decode_ids(ids: Column, path: str) -> Column:
     return decode(ids)
 
 
+def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
+    """Every document as ids: ``doc_id``, ``source``, ``lang``, ``ids`` and ``n_tokens``.
+
+    ``restored`` tells whether the ids decode to the very text they came from.
+    Null texts have no ids and are restored as empty texts.
+    """
+    encoded = documents.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "ids", encode_texts(F.col("text"), path))
+    return encoded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"),
+                          (decode_ids(F.col("ids"), path) == F.col("text")).alias("restored"))
+
+
 def encoding_digests(documents: DataFrame, path: str) -> DataFrame:
     """Encode each text, decode the ids again, and return digests of both.
 

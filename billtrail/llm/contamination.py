@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtrail.llm.tables import stored, without_rows
+
 ERRORS = 8               # percent of an item's characters
 LEAST_WORDS = 5          # shorter items stand in any text by chance and are not looked for
 BLOCK_CHARS = 1_000_000  # item characters that one pass looks for
@@ -143,7 +145,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, errors: int = ERROR
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
     leaks = contaminated(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    return without_rows(documents, stored(leaks, "leaks"))
 
 
 def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

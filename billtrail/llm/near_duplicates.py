@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtrail.llm.components import components
-from billtrail.llm.tables import matching_rows, stored, unique_documents
+from billtrail.llm.tables import matching_rows, stored, unique_documents, without_rows
 from billtrail.llm.words import blocks, mix, window_hashes, word_table
 
 SHINGLE = 5
@@ -236,6 +236,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     return grouped.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of every group the smallest ``doc_id``, with all its columns."""
+    documents = unique_documents(documents)
+    copies = stored(near_duplicates(documents).where(~F.col("kept") & F.col("doc_id").isNotNull())
+                    .select("doc_id"), "near-copies")
+    return without_rows(documents, copies)
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

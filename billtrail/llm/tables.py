@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billtrail.session import new_output_dir
@@ -37,12 +37,11 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     return single.unionByName(documents.where("doc_id is null")).select(documents.columns)
 
 
-def matching_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Rows of ``documents`` whose ``doc_id`` stands in ``ids``, and a few others.
+def _maybe_in(ids: DataFrame, bits: int) -> Column:
+    """Whether a row's ``doc_id`` may stand in ``ids``: true for all that do and for a few others.
 
-    Put before a join with ``ids``, it keeps the texts of most other rows out
-    of the shuffle.  The filter has one bit per hash value and a fixed size:
-    with more ids more other rows pass, but none that match is ever lost.
+    The filter has one bit per hash value and a fixed size: with more ids more
+    other rows pass, but none that matches is ever lost.
     """
     hashed = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
     found = (ids.select((hashed + 1).alias("h")).groupBy(F.bitmap_bucket_number("h").alias("bucket"))
@@ -60,4 +59,20 @@ def matching_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS)
             at = place.to_numpy(zero_copy_only=False)
             yield pa.array((table[at >> 3] >> (at & 7)) & 1 == 1)
 
-    return documents.where(present(hashed))
+    return present(hashed)
+
+
+def matching_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Rows of ``documents`` whose ``doc_id`` stands in ``ids``, and a few others.
+
+    Put before a join with ``ids``, it keeps the texts of most other rows out
+    of the shuffle.
+    """
+    return documents.where(_maybe_in(ids, bits))
+
+
+def without_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Rows of ``documents`` whose ``doc_id`` does not stand in ``ids``; only likely matches are shuffled."""
+    suspects = documents.withColumn("_maybe", _maybe_in(ids, bits))
+    return (suspects.where("not _maybe").drop("_maybe")
+            .union(suspects.where("_maybe").drop("_maybe").join(ids, "doc_id", "left_anti").select(documents.columns)))
