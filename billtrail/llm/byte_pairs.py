@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtrail.llm.tokens import PIECES, PartMemory, tokenizer_path
+from billtrail.llm.tokens import PIECES, Encoder, Memory, tokenizer_path
 
 NO_PAIR = 1 << 40
 
@@ -63,8 +63,8 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.words = PartMemory(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
-        self.memory = PartMemory(self.encode_part)
+        self.words = Memory(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
+        self.encoder = Encoder(self.encode_whole, self.special)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one piece of text after all merges, lowest rank first, leftmost among equals."""
@@ -117,7 +117,7 @@ class BytePairs:
                 put(previous, merges.get((symbols[previous], symbols[here]), (NO_PAIR,))[0])
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def encode_part(self, text: str) -> bytes:
+    def encode_whole(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit integers; special tokens in it get their own ids."""
         out, at = [], 0
         for found in [*self.specials.finditer(text), None]:
@@ -129,7 +129,7 @@ class BytePairs:
         return b"".join(out)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.memory.text(text), "<u4")
+        return np.frombuffer(self.encoder.text(text), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ``ids``, special tokens included; broken characters become U+FFFD."""

@@ -10,9 +10,10 @@ a look-up costs a fraction of an encoding.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import numpy as np
 import regex
 
 # How byte-level vocabularies of this kind split text before merging.
@@ -20,41 +21,61 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Parts remembered per worker process; the memory is emptied when it is full.
-REMEMBERED = 600_000
+# Entries in each memory of a worker process; a full memory is emptied.
+REMEMBERED = 1_000_000
 
-# A space that another white-space character follows, or white space before a
-# last space: there the splitting rule looks beyond the space, so the text is
-# not cut at spaces.
-_UNSAFE = re.compile(r" \s|\s \Z")
 
+class LookFurther(Exception):
+    """The splitting rule looks beyond the space before this stretch."""
 
-def parts(text: str, special: str = "<|endoftext|>") -> list[str]:
-    """Cut ``text`` before its spaces where that leaves its encoding unchanged."""
-    if special in text or _UNSAFE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[" " + part for part in rest]]
 
+class Memory(dict):
+    """Ids as little-endian 32-bit integers, worked out when first asked for."""
 
-class PartMemory(dict):
-    """Ids of parts as little-endian 32-bit integers, encoded when first asked for."""
-
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, part: str) -> bytes:
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.encode(part)
-        if len(part) < 64:
-            self[part] = ids
+        ids = self.encode(key)
+        if len(key) < 64:
+            self[key] = ids
         return ids
 
+
+class Encoder:
+    """Encodes texts with ``encode``, which must split them as ``PIECES`` does.
+
+    A text may be cut before each of its spaces, unless white space follows
+    the space or ends the text there, or a special token is near.  Such texts
+    are encoded in one.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str]):
+        self.encode, self.special = encode, tuple(special)
+        self.pieces = Memory(encode)
+        self.starts = Memory(self._stretch)
+        self.stretches = Memory(self._after_space)
+
+    def _stretch(self, stretch: str) -> bytes:
+        if any(token in stretch for token in self.special):
+            raise LookFurther
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(stretch)))
+
+    def _after_space(self, stretch: str) -> bytes:
+        if not stretch or stretch[0].isspace():
+            raise LookFurther
+        return self._stretch(" " + stretch)
+
     def text(self, text: str) -> bytes:
         """Ids of a whole text."""
-        return b"".join(map(self.__getitem__, parts(text)))
+        first, *rest = text.split(" ")
+        try:
+            return self.starts[first] + b"".join(map(self.stretches.__getitem__, rest))
+        except LookFurther:
+            return self.encode(text)
 
 
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -63,25 +84,16 @@ def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -
 
 
 @lru_cache(maxsize=2)
-def library_encoder(path: str) -> PartMemory:
+def library_encoder(path: str) -> Encoder:
     """Encoder of the tokenizer file at ``path`` without added special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    import numpy as np
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-
-    pieces = PartMemory(encode)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode_part(part: str) -> bytes:
-        if any(token in part for token in special):
-            return encode(part)
-        return b"".join(map(pieces.__getitem__, PIECES.findall(part)))
+    def encode(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    return PartMemory(encode_part)
+    return Encoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
