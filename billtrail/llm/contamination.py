@@ -80,7 +80,7 @@ def find_items(text: str, automaton) -> Iterator[tuple[Pattern, int, int]]:
     """Items in a plain text with their fewest edits and a character near their start."""
     tried: dict[int, list[int]] = {}
     best: dict[int, tuple[Pattern, int, int]] = {}
-    for end, found in automaton.iter(text):
+    for end, found in automaton.iter(text) if len(automaton) else ():
         for pattern, low, length in found:
             start = end + 1 - length - low
             starts = tried.setdefault(id(pattern), [])

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)([^>]*+)>", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
 # Elements whose content is not text of the page.
@@ -134,7 +134,8 @@ def page_blocks(page: str) -> list[Block]:
         pieces.append(text)
         linked += len(text) if links else 0
 
-    while found := MARKUP.search(page, at):
+    last = page.rfind(">") + 1  # markup cannot end later, so no search runs past it
+    while found := MARKUP.search(page, at, last):
         if found.start() > at:
             add(page[at:found.start()])
         at = found.end()
@@ -167,7 +168,7 @@ def page_blocks(page: str) -> list[Block]:
             count += 1
             links += name == "a"
             open_elements.append((name, sign, count))
-    add(page[at:])
+    add(page[at:].partition("<!--")[0])
     flush()
     for number, block in enumerate(blocks):
         block.place = number / len(blocks)

@@ -31,7 +31,7 @@ SAMPLE_ROWS = 1000
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda once: body(once))[0]  # a second parameter would get the index
 
 
 def words_of(text: Column) -> Column:
