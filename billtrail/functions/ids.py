@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-shaped bill id: letters, then a number.
-BILL_ID_SHAPE = r"^([A-Za-z]+)([0-9]+)$"
+BILL_ID_SHAPE = r"^([A-Za-z]+)([0-9]+)\z"
 
 
 def strip_spaces(col: Column | str) -> Column:

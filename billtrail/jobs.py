@@ -208,15 +208,15 @@ def read_bill_histories(spark, tables_dir):
     return shred.document_summaries(valid)
 
 
-def quarantine_bad_documents(spark, tables_dir, budget: int = 5, budget_fraction: float = 0.05):
+def quarantine_bad_documents(spark, tables_dir, budget: int | float = 5):
     """Rejected landed documents with the reason for each.
 
     Writes the rejects table to a new folder under the shared folder and
-    enforces the reject budget (``budget`` rows, or ``budget_fraction`` of the
-    landed rows when that is larger); returns the written table.
+    enforces the reject budget (a number of rows, or a fraction of the landed
+    rows); returns the written table.
     """
     path = new_output_dir(spark, "rejects")
-    ingest.quarantine(_docs(spark, tables_dir), path, budget, budget_fraction)
+    ingest.quarantine(_docs(spark, tables_dir), path, budget)
     return spark.read.parquet(path)
 
 
@@ -325,18 +325,17 @@ def id_normalisation(spark, tables_dir):
     return documents.id_normalisation(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"))
 
 
-def refresh_bill_histories(spark, tables_dir, budget: int = 5, budget_fraction: float = 0.05):
+def refresh_bill_histories(spark, tables_dir, budget: int | float = 5):
     """The whole ingest run; returns the merged action history it wrote.
 
-    The run folder is new under the shared folder.  The reject budget is
-    ``budget`` rows or ``budget_fraction`` of the landed rows, whichever is
-    larger, so the check keeps its meaning as the landing grows.
+    The run folder is new under the shared folder.  ``budget`` is the number
+    of landed rows that may be rejected, or their share if it is a fraction.
     """
     out = new_output_dir(spark, "refresh")
     paths = ingest.refresh_bill_histories(
         spark, _docs(spark, tables_dir), out,
         existing={"actions": _t(spark, tables_dir, "bill_actions")},
-        budget=budget, budget_fraction=budget_fraction)
+        budget=budget)
     return ingest.read_history(spark, paths["actions"], "actions")
 
 
@@ -412,13 +411,13 @@ def _report_inputs(spark, tables_dir):
 
 def tracker(spark, tables_dir):
     """The bill tracker: one row per possible bill number with status, authors,
-    documents, stage, committees and first hearings."""
-    return reports.tracker(**_report_inputs(spark, tables_dir))
+    documents, stage, committees and first hearings, in bill order."""
+    return reports.natural_report_order(reports.tracker(**_report_inputs(spark, tables_dir)))
 
 
 def bills_past_committee(spark, tables_dir, prefix: str = "HB"):
     """Tracker rows of House bills that have left committee."""
-    return reports.bills_past_committee(tracker(spark, tables_dir), _t(spark, tables_dir, "bill_stages"), prefix)
+    return reports.bills_past_committee(reports.tracker(**_report_inputs(spark, tables_dir)), _t(spark, tables_dir, "bill_stages"), prefix)
 
 
 def bills_by_hearing_date(spark, tables_dir):

@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from billtrail.functions.ids import chamber_of_bill
 
-# Upper bound on the side of one co-authorship matrix: a chamber roster is a
-# few hundred members, so anything larger means the input is not a roster.
-MAX_MATRIX_SIDE = 5000
-
 
 def coauthor_counts(current_authors: DataFrame) -> DataFrame:
     """Bills shared by each ordered pair of current authors, per session and chamber.
@@ -56,15 +52,17 @@ def coauthor_counts(current_authors: DataFrame) -> DataFrame:
 
 
 def coauthor_matrix(counts: DataFrame, authors: list[str]) -> DataFrame:
-    """The author-by-author matrix of ``counts``: a row per ``row_author``, a column per author.
+    """The author-by-author matrix of ``counts``: a row per ``row_author``, columns ``c0``, ``c1``, ...
 
-    Columns follow ``authors`` (the pivot values are given, so Spark does
-    not first collect them); a cell repeated in ``counts`` is averaged and a
-    missing cell is 0.
+    Column ``ci`` stands for the author at place i of ``authors``, so names
+    that differ only in case stay apart.  A cell repeated in ``counts`` is
+    averaged and a missing cell is 0.
     """
-    wide = counts.groupBy("row_author").pivot("col_author", authors).agg(F.avg("coauthored_bills"))
-    return wide.select("row_author", *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).cast("double").alias(n)
-                                       for n in authors])
+    places = counts.sparkSession.createDataFrame(list(enumerate(authors)), "place int, col_author string")
+    wide = (counts.join(places, "col_author").groupBy("row_author")
+            .pivot("place", list(range(len(authors)))).agg(F.avg("coauthored_bills")))
+    return wide.select("row_author", *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).cast("double").alias(f"c{i}")
+                                       for i in range(len(authors))])
 
 
 def roster_parties(contacts: DataFrame, leg_id: str, chamber: str) -> DataFrame:
@@ -94,16 +92,12 @@ def ideology_scores(current_authors: DataFrame, contacts: DataFrame,
               .join(kept.withColumnRenamed("author", "col_author"), "col_author", "left_semi"))
     # The matrix side is the set of kept authors that wrote at least one bill.
     members = counts.select(F.col("row_author").alias("author")).distinct()
-    side = members.count()
-    if side > MAX_MATRIX_SIDE:
-        raise ValueError(f"{side} authors is too many for one co-authorship matrix")
     schema = "Author string, party string, Influence double, Ideology double"
-    if side == 0:
-        return spark.createDataFrame([], schema)
     names = sorted(r["author"] for r in members.collect())
+    if not names:
+        return spark.createDataFrame([], schema)
     columns = [f"c{i}" for i in range(len(names))]
     wide = coauthor_matrix(counts, names)
-    wide = wide.select("row_author", *[F.col(f"`{n}`").alias(c) for n, c in zip(names, columns)])
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(wide).select("row_author", "features")
     k = min(2, len(names))
     model = PCA(k=k, inputCol="features", outputCol="pcs").fit(vectors)

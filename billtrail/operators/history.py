@@ -94,17 +94,21 @@ def latest_snapshot(df: DataFrame, scope: Sequence[str], ts: str = LAST) -> Data
 
     Children that dropped off in the newest sighting disappear; a scope that
     stops appearing keeps its last snapshot.  Rows with a NULL scope key or
-    NULL timestamp never match.  The maximum is a partially aggregated
-    ``groupBy`` joined back on ``scope + ts``, so a scope holding a large
-    share of all rows is never gathered into one window partition.
+    NULL timestamp never match.  Per bill, the rows are ranked by timestamp:
+    each task passes on only those at its own newest one, so the table is read
+    and shuffled once.  For wider scopes the maximum is partially aggregated
+    and joined back, since the newest rows of one scope may be most of the table.
     """
     scope = list(scope)
     not_null = F.col(ts).isNotNull()
     for k in scope:
         not_null = not_null & F.col(k).isNotNull()
     rows = df.where(not_null)
+    if "bill_id" in scope:
+        newest_first = Window.partitionBy(*scope).orderBy(F.col(ts).desc())
+        return rows.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
     newest = rows.groupBy(*scope).agg(F.max(ts).alias(ts))
-    return rows.join(newest, on=[*scope, ts], how="left_semi")
+    return rows.join(newest, on=[*scope, ts], how="left_semi").select(df.columns)
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -143,7 +143,7 @@ def shred_committees(valid: DataFrame) -> DataFrame:
             _vote_count(c["_nayVotes"]).alias("nay_votes"),
             _vote_count(c["_presentNotVotingVotes"]).alias("present_votes"),
             _vote_count(c["_absentVotes"]).alias("absent_votes")))
-    per_doc = valid.select(*DOC_KEYS, F.concat(tagged("house"), tagged("senate")).alias("c")).distinct()
+    per_doc = valid.select(*DOC_KEYS, F.concat(tagged("house"), tagged("senate"), tagged("joint")).alias("c")).distinct()
     return per_doc.select(*DOC_KEYS, F.inline("c"))
 
 

@@ -48,7 +48,8 @@ PARTS: dict[str, T.DataType] = {
     "subjects": T.StructType([T.StructField("subject", T.ArrayType(S))]),
     "companions": S,
     "committees": T.StructType([T.StructField("house", T.ArrayType(_COMMITTEE)),
-                                T.StructField("senate", T.ArrayType(_COMMITTEE))]),
+                                T.StructField("senate", T.ArrayType(_COMMITTEE)),
+                                T.StructField("joint", T.ArrayType(_COMMITTEE))]),
     "actions": T.StructType([T.StructField("action", T.ArrayType(_ACTION))]),
     "billtext": T.StructType([T.StructField("docTypes", T.StructType([
         T.StructField("bill", _VERSION_LIST),
@@ -59,10 +60,12 @@ PARTS: dict[str, T.DataType] = {
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
                "ignoreSurroundingSpaces": "true"}
 
-# The document root must be <billhistory>, after an optional declaration,
-# and the text must end with the closed root.
-_ROOT_START = r"^\s*(<\?xml[^>]*\?>\s*)?<billhistory[\s/>]"
-_ROOT_END = r"(</billhistory>|/>)\s*$"
+# The document root must be <billhistory> and the text must end with the
+# closed root; white space, comments, declarations and processing instructions
+# of any length may stand on either side.
+_AROUND_ROOT = r"(?>\s++|<!--.*?-->|<\?.*?\?>)*+"
+_ROOT_START = rf"(?s)\A{_AROUND_ROOT}(?>(?i:<!doctype)[^>]*+>{_AROUND_ROOT})?<billhistory[\s/>]"
+_ROOT_END = rf"(?s)(?></billhistory\s*+>|/>){_AROUND_ROOT}\z"
 
 
 def document_schema(parts: Iterable[str] = ()) -> T.StructType:
@@ -77,38 +80,26 @@ def rejection_reason(content: Column, doc: Column) -> Column:
     """``empty``, ``malformed``, ``not_found`` or NULL for an accepted document."""
     empty = content.isNull() | content.rlike(r"^\s*$")
     well_formed = (doc[CORRUPT].isNull()
-                   & F.left(content, F.lit(512)).rlike(_ROOT_START)
-                   & F.right(content, F.lit(64)).rlike(_ROOT_END))
+                   & content.rlike(_ROOT_START) & content.rlike(_ROOT_END))
     not_found = F.coalesce(doc["status"].contains(NOT_FOUND_TEXT), F.lit(False))
     return (F.when(empty, F.lit("empty"))
             .when(~well_formed, F.lit("malformed"))
             .when(not_found, F.lit("not_found")))
 
 
-# A landing scanned as at most this many partitions counts as small: each scan partition holds at
-# most one split (spark.sql.files.maxPartitionBytes, 128 MB by default), so spreading such a landing
-# moves a few GB at most.
-MAX_SPREAD_PARTITIONS = 64
-
-
-def spread_documents(docs: DataFrame, max_spread_partitions: int = MAX_SPREAD_PARTITIONS) -> DataFrame:
-    """Spread a small batch of landed documents over every core before parsing.
+def spread_documents(docs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread landed documents over ``partitions`` tasks, or over every core, before parsing.
 
     Parsing is the costly step, and a Parquet file splits only at row-group
     boundaries, so a small landing (one file, one row group) would be parsed
-    by a single task.  When the scan yields fewer partitions than cores and
-    at most ``max_spread_partitions`` of them, the documents are spread
-    round-robin over the cores.  A larger landing is left where the scan put
-    it: shuffling its raw text would cost more than the parse it spreads.
-    Streams are returned unchanged.
+    by a single task.  Documents that already lie in at least as many
+    partitions stay where they are: shuffling their raw text would gain
+    nothing.  Streams are returned unchanged.
     """
     if docs.isStreaming:
         return docs
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    scanned = docs.rdd.getNumPartitions()
-    if scanned >= cores or scanned > max_spread_partitions:
-        return docs
-    return docs.repartition(cores)
+    partitions = partitions or docs.sparkSession.sparkContext.defaultParallelism
+    return docs if docs.rdd.getNumPartitions() >= partitions else docs.repartition(partitions)
 
 
 def parse_documents(docs: DataFrame, parts: Iterable[str] = ()) -> DataFrame:

@@ -158,7 +158,7 @@ def _anchor_rows(markup: Column, url: Column, status: str) -> Column:
 def _labelled_line(lines: Column, label: str) -> Column:
     """The text after ``label`` on the first paragraph line that starts with it."""
     hit = F.get(F.filter(lines, lambda x: x.startswith(label)), 0)
-    return F.trim(F.substring(hit, len(label) + 1, 1 << 20))
+    return F.trim(F.substring(hit, F.lit(len(label) + 1), F.length(hit)))
 
 
 def read_hearing_notices(pages: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def test_export_view_and_matrix(spark):
     with pytest.raises(Exception):
         export_view(report, ["no_such_column = 1"]).collect()
 
-    counts = spark.createDataFrame([("Ash", "Ash", 2), ("Ash", "Birch", 1), ("Ash", "Birch", 3), ("Birch", "Birch", 4)],
+    counts = spark.createDataFrame([("Ash", "Ash", 2), ("Ash", "Birch", 1), ("Ash", "Birch", 3), ("Birch", "Birch", 4), ("birch", "birch", 7)],
                                    "row_author string, col_author string, coauthored_bills long")
-    rows = {r["row_author"]: (r["Ash"], r["Birch"]) for r in coauthor_matrix(counts, ["Ash", "Birch"]).collect()}
-    assert rows == {"Ash": (2.0, 2.0), "Birch": (0.0, 4.0)}
+    rows = {r["row_author"]: (r["c0"], r["c1"]) for r in coauthor_matrix(counts, ["Ash", "Birch", "birch"]).collect()}
+    assert rows == {"Ash": (2.0, 2.0), "Birch": (0.0, 4.0), "birch": (0.0, 0.0)}

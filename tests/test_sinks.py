@@ -54,7 +54,7 @@ def test_reject_budget(spark):
     with pytest.raises(TooManyRejectedDocuments):
         quarantine(docs, path, budget=2)
     assert spark.read.parquet(path).count() == 3
-    assert quarantine(docs, fresh("rejects-c"), budget=1, budget_fraction=0.75) == 3
+    assert quarantine(docs, fresh("rejects-c"), budget=0.75) == 3
 
 
 def test_write_dispositions_and_audit(spark):
@@ -95,10 +95,10 @@ def test_ingest_run_audits_every_table(spark, small_dir, tmp_path):
     assert audit["rejects"]["rows"] == spark.read.parquet(paths["rejects"]).agg({"n_copies": "sum"}).first()[0]
 
 
-def test_documents_are_spread_only_when_small(spark):
+def test_documents_are_spread_over_the_cores(spark):
     one = spark.createDataFrame([("u", "89R", dt.datetime(2025, 1, 1), "<billhistory/>")], BILL_XML).coalesce(1)
     cores = spark.sparkContext.defaultParallelism
     assert spread_documents(one).rdd.getNumPartitions() == cores
-    assert spread_documents(one, max_spread_partitions=0).rdd.getNumPartitions() == 1
+    assert spread_documents(one, 3).rdd.getNumPartitions() == 3
     many = one.repartition(cores)
     assert spread_documents(many).rdd.getNumPartitions() == cores
