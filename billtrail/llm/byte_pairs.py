@@ -141,6 +141,11 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).view(np.int32)))
+
+
 def encode_texts(text: Column, path: str) -> Column:
     """Ids of each text as an array of integers; a null text has none."""
 
@@ -148,10 +153,7 @@ def encode_texts(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = byte_pairs(path)
         for texts in batches:
-            ids = [model.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate([*ids, np.zeros(0, "<u4")]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
+            yield _lists([model.encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
@@ -173,12 +175,23 @@ def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
     """Every document as ids: ``doc_id``, ``source``, ``lang``, ``ids`` and ``n_tokens``.
 
     ``restored`` tells whether the ids decode to the very text they came from.
-    Null texts have no ids and are restored as empty texts.
+    Null texts have no ids and are restored as empty texts.  Both directions
+    run in one function, so a task needs one worker process and one model.
     """
-    encoded = documents.select("doc_id", "source", "lang", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "ids", encode_texts(F.col("text"), path))
-    return encoded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"),
-                          (decode_ids(F.col("ids"), path) == F.col("text")).alias("restored"))
+
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = byte_pairs(path)
+        for texts in batches:
+            ids, restored = [], []
+            for text in texts:
+                plain = text.as_py() or ""
+                ids.append(model.encode(plain))
+                restored.append(model.decode(ids[-1]) == plain)
+            yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    return (documents.select("doc_id", "source", "lang", both("text").alias("made"))
+            .select("doc_id", "source", "lang", "made.ids", F.size("made.ids").alias("n_tokens"), "made.restored"))
 
 
 def encoding_digests(documents: DataFrame, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 # Entries in each memory of a worker process; a full memory is emptied.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class LookFurther(Exception):

@@ -42,6 +42,10 @@ def test_encoders_agree_with_the_library(path):
 def test_encoded_documents_decode_to_their_text(documents, path):
     rows = byte_pairs.encoded_documents(documents, path).collect()
     assert len(rows) == len(ROWS) and all(row.restored for row in rows)
+    ids = byte_pairs.encode_texts(F.col("text"), path)
+    again = documents.select(F.coalesce("text", F.lit("")).alias("text"), ids.alias("ids")).select(
+        "text", byte_pairs.decode_ids(F.col("ids"), path).alias("decoded"))
+    assert all(row.text == row.decoded for row in again.collect())
     assert byte_pairs.encoding_digests(documents.limit(0), path).count() == 0
 
 
