@@ -25,9 +25,11 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billtrail.llm.tokens import PIECES, Encoder, Memory, tokenizer_path
+from billtrail.llm.tokens import PIECES, Encoder, tokenizer_path
 
 NO_PAIR = 1 << 40
+# Entries in each memory of a worker process, which also holds the merges.
+REMEMBERED_PIECES = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,8 +65,9 @@ class BytePairs:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.words = Memory(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
-        self.encoder = Encoder(self.encode_whole, self.special)
+        self.encoder = Encoder(
+            self.encode_whole, self.special, most=REMEMBERED_PIECES,
+            piece=lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one piece of text after all merges, lowest rank first, leftmost among equals."""
@@ -122,7 +125,7 @@ class BytePairs:
         out, at = [], 0
         for found in [*self.specials.finditer(text), None]:
             plain = text[at:found.start() if found else len(text)]
-            out += map(self.words.__getitem__, PIECES.findall(plain))
+            out += map(self.encoder.pieces.__getitem__, PIECES.findall(plain))
             if found:
                 out.append(self.special[found[0]].to_bytes(4, "little"))
                 at = found.end()

@@ -32,12 +32,12 @@ class LookFurther(Exception):
 class Memory(dict):
     """Ids as little-endian 32-bit integers, worked out when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         ids = self.encode(key)
         if len(key) < 64:
@@ -48,16 +48,19 @@ class Memory(dict):
 class Encoder:
     """Encodes texts with ``encode``, which must split them as ``PIECES`` does.
 
+    ``piece`` encodes a single piece, if there is a shorter way to do so.
+
     A text may be cut before each of its spaces, unless white space follows
     the space or ends the text there, or a special token is near.  Such texts
     are encoded in one.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str]):
+    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str],
+                 piece: Callable[[str], bytes] | None = None, most: int = REMEMBERED):
         self.encode, self.special = encode, tuple(special)
-        self.pieces = Memory(encode)
-        self.starts = Memory(self._stretch)
-        self.stretches = Memory(self._after_space)
+        self.pieces = Memory(piece or encode, most)
+        self.starts = Memory(self._stretch, most)
+        self.stretches = Memory(self._after_space, most)
 
     def _stretch(self, stretch: str) -> bytes:
         if any(token in stretch for token in self.special):
