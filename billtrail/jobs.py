@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from billtrail.operators import coauthors as coauthor_ops
 from billtrail.operators import quality, rollups, spine
-from billtrail.operators.history import compact_history
+from billtrail.operators.history import compact_history, reconcile_snapshot
 from billtrail.plans import call_to_action as cta
 from billtrail.plans import document_state, documents, features, ingest, reports, shred, staging, votes
 from billtrail.session import new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
+from billtrail.sinks.tables import write_table
 from billtrail.sources import bill_xml
 from billtrail.sources.sheets import read_curated_sheet
 from billtrail.schemas import TABLES
@@ -190,6 +191,17 @@ def bill_id_spine(spark, tables_dir):
     return spine.id_spine(_t(spark, tables_dir, "bill_actions"))
 
 
+def bill_spine_history(spark, tables_dir):
+    """Every bill number possible in any run over the documents, with its first and last such run.
+
+    Merges the runs into the spine table, stored in a new folder, and returns it read back.
+    """
+    path = new_output_dir(spark, "spine")
+    write_table(document_state.document_history(_docs(spark, tables_dir), "spine"), path, "fail",
+                partition_by=["leg_id"], allow_empty=True)
+    return ingest.read_history(spark, path, "spine")
+
+
 def compact_action_history(spark, tables_dir):
     """The action history compacted to one row per distinct content."""
     return compact_history(_t(spark, tables_dir, "bill_actions"))
@@ -274,6 +286,21 @@ def current_committee_status(spark, tables_dir):
     return documents.current_committee_status(_docs(spark, tables_dir))
 
 
+def reconcile_authors(spark, tables_dir, run_at: str = "2026-01-01 02:00:00"):
+    """The author history against each bill's latest document: rows matched, absent or new at ``run_at``."""
+    latest = documents.latest_document(_docs(spark, tables_dir), ["authors", "coauthors"], documents.by_url())
+    snapshot = shred.shred_authors(latest).select("bill_id", "leg_id", "author", "author_type")
+    return reconcile_snapshot(_t(spark, tables_dir, "bill_authors"), snapshot,
+                              F.lit(run_at).cast("timestamp_ntz"))
+
+
+def introduced_texts(spark, tables_dir):
+    """The text of every bill as introduced (NULL until it is extracted)."""
+    links = documents.introduced_links(_docs(spark, tables_dir))
+    return (document_state.attach_document_text(links, _t(spark, tables_dir, "bill_texts"))
+            .select("bill_id", "leg_id", "pdf_url", "text"))
+
+
 def latest_documents(spark, tables_dir):
     """Newest bill text, fiscal note and analysis link per bill."""
     return documents.latest_documents(_docs(spark, tables_dir))
@@ -380,6 +407,12 @@ def member_votes(spark, tables_dir):
                               _t(spark, tables_dir, "legislators"))
 
 
+def member_scorecard(spark, tables_dir):
+    """How often each legislator voted with the advocates' stance on tagged bills."""
+    return votes.member_scorecard(_t(spark, tables_dir, "roll_call_votes"), _t(spark, tables_dir, "bulk_bills"),
+                                  _t(spark, tables_dir, "legislators"), resolve_stance(spark, tables_dir))
+
+
 def votes_per_roll_call(spark, tables_dir):
     """Vote tally per roll call."""
     return votes.votes_per_roll_call(_t(spark, tables_dir, "roll_call_votes"))

@@ -71,7 +71,7 @@ def reconcile_snapshot(history: DataFrame, snapshot: DataFrame, at: Column) -> D
     """Full-snapshot reconciliation with a ``change`` column.
 
     Rows of the snapshot that the history lacks are ``new`` (seen at ``at``
-    only); rows in both are ``seen`` and have their last sighting moved to
+    only); rows in both are ``matched`` and have their last sighting moved to
     ``at``; history rows missing from the snapshot are ``absent`` and kept
     unchanged.  Columns compare NULL-safely on the snapshot's columns.
     """
@@ -81,7 +81,7 @@ def reconcile_snapshot(history: DataFrame, snapshot: DataFrame, at: Column) -> D
     cond = [h[c].eqNullSafe(s[c]) for c in cols]
     joined = h.join(s, cond, "full")
     picked = [F.coalesce(h[c], s[c]).alias(c) for c in cols]
-    change = (F.when(h["_h"].isNull(), "new").when(s["_s"].isNull(), "absent").otherwise("seen"))
+    change = (F.when(h["_h"].isNull(), "new").when(s["_s"].isNull(), "absent").otherwise("matched"))
     return joined.select(
         *picked,
         F.coalesce(h[FIRST], at).alias(FIRST),

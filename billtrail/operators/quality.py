@@ -47,13 +47,16 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
-def well_shaped_ids(ids: DataFrame) -> DataFrame:
-    """Distinct ``(bill_id, leg_id, prefix, number)`` of ids shaped letters-then-positive-number."""
+def well_shaped_ids(ids: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``(bill_id, leg_id, prefix, number)`` of ids shaped letters-then-positive-number.
+
+    ``keep`` names further columns to carry along.
+    """
     prefix = F.regexp_extract("bill_id", BILL_ID_SHAPE, 1)
     number = F.regexp_extract("bill_id", BILL_ID_SHAPE, 2).try_cast("bigint")
-    return (ids.select("bill_id", "leg_id").distinct()
+    return (ids.select("bill_id", "leg_id", *keep).distinct()
             .where(F.col("bill_id").rlike(BILL_ID_SHAPE))
-            .select("bill_id", "leg_id", prefix.alias("prefix"), number.alias("number"))
+            .select("bill_id", "leg_id", *keep, prefix.alias("prefix"), number.alias("number"))
             .where(F.col("number") > 0))
 
 

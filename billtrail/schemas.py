@@ -74,6 +74,14 @@ BILL_TAGS = _struct(
 
 BILL_TEXTS = _struct(("ftp_pdf_url", S), ("text", S))
 
+MEETING_TAGS = _struct(
+    ("meeting_url", S), ("leg_id", S), ("topic_tag", S), ("position", S), ("reason", S),
+    ("talking_points", S), ("note", S))
+
+TOPIC_CROSSWALK = _struct(("gsi", S), ("categories", S))
+
+COMMITTEE_CONTACT_FILTERS = _struct(("leg_id", S), ("committee_name", S), ("chamber", S), ("filter_id", S))
+
 TABLES: dict[str, T.StructType] = {
     "bill_xml": BILL_XML,
     "bill_actions": BILL_ACTIONS,
@@ -87,4 +95,8 @@ TABLES: dict[str, T.StructType] = {
     "legislators": LEGISLATORS,
     "member_contacts": MEMBER_CONTACTS,
     "bill_tags": BILL_TAGS,
+    "bill_texts": BILL_TEXTS,
+    "meeting_tags": MEETING_TAGS,
+    "topic_crosswalk": TOPIC_CROSSWALK,
+    "committee_contact_filters": COMMITTEE_CONTACT_FILTERS,
 }

@@ -79,7 +79,7 @@ def test_reconcile_snapshot_classes(spark):
     snap = spark.createDataFrame([("HB1", "A"), ("HB1", None), ("HB3", "C")], "bill_id string, v string")
     got = {(r["bill_id"], r["v"]): (r["change"], r["first_seen_at"], r["last_seen_at"])
            for r in reconcile_snapshot(hist, snap, F.lit(t2).cast("timestamp_ntz")).collect()}
-    assert got == {("HB1", "A"): ("seen", t1, t2), ("HB1", None): ("seen", t1, t2),
+    assert got == {("HB1", "A"): ("matched", t1, t2), ("HB1", None): ("matched", t1, t2),
                    ("HB2", "B"): ("absent", t1, t1), ("HB3", "C"): ("new", t2, t2)}
 
 
