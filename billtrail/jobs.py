@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtrail.functions.ids import agenda_session_code
 from billtrail.operators import coauthors as coauthor_ops
 from billtrail.operators import quality, rollups, spine
 from billtrail.operators.history import compact_history, reconcile_snapshot
 from billtrail.plans import call_to_action as cta
-from billtrail.plans import document_state, documents, features, ingest, reports, shred, staging, votes
-from billtrail.session import new_output_dir
+from billtrail.plans import document_state, documents, features, ingest, reports, shred, staging, votes, worksheets
+from billtrail.session import checkpointed, new_output_dir
 from billtrail.sinks.tables import export_text_table as write_text_table
 from billtrail.sinks.tables import write_table
 from billtrail.sources import bill_xml
@@ -333,13 +334,14 @@ def current_subjects(spark, tables_dir):
     session-wide snapshot, so the scope is the bill, not the whole table.
     """
     history = document_state.document_history(_docs(spark, tables_dir), "subjects")
-    return document_state.current_subjects(history, scope=["bill_id", "leg_id"])
+    return document_state.current_subjects(history, _t(spark, tables_dir, "topic_crosswalk"),
+                                           scope=["bill_id", "leg_id"])
 
 
 def current_versions(spark, tables_dir):
     """Each bill's text, analysis and fiscal-note versions from its latest sighting (scope as above)."""
     history = document_state.document_history(_docs(spark, tables_dir), "versions")
-    return document_state.current_versions(history, scope=["bill_id", "leg_id"])
+    return document_state.current_versions(history, _t(spark, tables_dir, "bill_texts"), scope=["bill_id", "leg_id"])
 
 
 def current_bill_tags(spark, tables_dir):
@@ -442,15 +444,21 @@ def _report_inputs(spark, tables_dir):
                 agenda=_t(spark, tables_dir, "meeting_agenda"), videos=_t(spark, tables_dir, "hearing_videos"))
 
 
+def _subject_topics(spark, tables_dir):
+    return rollups.topic_rollup(current_subjects(spark, tables_dir))
+
+
 def tracker(spark, tables_dir):
     """The bill tracker: one row per possible bill number with status, authors,
     documents, stage, committees and first hearings, in bill order."""
-    return reports.natural_report_order(reports.tracker(**_report_inputs(spark, tables_dir)))
+    return reports.natural_report_order(reports.tracker(**_report_inputs(spark, tables_dir),
+                                                        subject_topics=_subject_topics(spark, tables_dir)))
 
 
 def bills_past_committee(spark, tables_dir, prefix: str = "HB"):
     """Tracker rows of House bills that have left committee."""
-    return reports.bills_past_committee(reports.tracker(**_report_inputs(spark, tables_dir)), _t(spark, tables_dir, "bill_stages"), prefix)
+    rows = reports.tracker(**_report_inputs(spark, tables_dir), subject_topics=_subject_topics(spark, tables_dir))
+    return reports.bills_past_committee(rows, _t(spark, tables_dir, "bill_stages"), prefix)
 
 
 def bills_by_hearing_date(spark, tables_dir):
@@ -463,9 +471,34 @@ def bills_by_hearing_date(spark, tables_dir):
 def call_to_action(spark, tables_dir):
     """Scheduled agenda items with stance, reasons, talking points and comment links."""
     return cta.call_to_action(_docs(spark, tables_dir), _t(spark, tables_dir, "meeting_agenda"),
-                              _t(spark, tables_dir, "committee_meetings"), _t(spark, tables_dir, "bill_tags"))
+                              _t(spark, tables_dir, "committee_meetings"), _t(spark, tables_dir, "bill_tags"),
+                              contact_filters=_t(spark, tables_dir, "committee_contact_filters"),
+                              meeting_tags=_t(spark, tables_dir, "meeting_tags"),
+                              subject_topics=_subject_topics(spark, tables_dir))
 
 
 def hearing_digest(spark, tables_dir):
     """The call-to-action report laid out by day and committee for a printable flyer."""
     return cta.hearing_digest(call_to_action(spark, tables_dir))
+
+
+def publish_worksheets(spark, tables_dir, leg_id: str = "89R"):
+    """All worksheets of one session, written as text with a header and read back.
+
+    Reports that feed several worksheets are worked out once.
+    """
+    tracked = checkpointed(reports.natural_report_order(reports.tracker(
+        **_report_inputs(spark, tables_dir), subject_topics=_subject_topics(spark, tables_dir), sessions=[leg_id])))
+    past = reports.bills_past_committee(tracked, _t(spark, tables_dir, "bill_stages"))
+    hearings = bills_by_hearing_date(spark, tables_dir).withColumn("leg_id", agenda_session_code("leg_id"))
+    paths = worksheets.publish_worksheets({
+        "tracker": tracked,
+        "bills_past_committee": reports.natural_report_order(past),
+        "bills_by_hearing_date": checkpointed(hearings),
+        "call_to_action": call_to_action(spark, tables_dir),
+        "meetings_without_bills": meetings_without_bills(spark, tables_dir),
+    }, new_output_dir(spark, "worksheets"), leg_id)
+    first, *others = [worksheets.read_worksheet(spark, name, path) for name, path in paths.items()]
+    for sheet in others:
+        first = first.unionByName(sheet)
+    return first

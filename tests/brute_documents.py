@@ -371,11 +371,26 @@ def current_links(tables_dir):
     return links(tables_dir)
 
 
+def topics_by_title(tables_dir):
+    """Topics of each upper-cased subject heading; quoted topics may hold commas."""
+    topics = {}
+    for row in pq.read_table(f"{tables_dir}/topic_crosswalk.parquet").to_pylist():
+        if row["gsi"] is not None and row["categories"] is not None:
+            quoted = re.findall('"([^"]*)"', row["categories"])
+            plain = re.sub('"[^"]*"(, )?', "", row["categories"]).strip(", ").split(", ")
+            topics.setdefault(row["gsi"].upper(), set()).update(quoted + plain)
+    return {title: tuple(sorted(found)) for title, found in topics.items()}
+
+
 def current_subjects(tables_dir):
     rows = current_of(tables_dir, lambda root: [split_subject(text(s)) for s in root.findall("subjects/subject")])
-    return Counter({(*k, None): n for k, n in rows.items()})
+    topics = topics_by_title(tables_dir)
+    return Counter({(*k, topics.get(((k[2] or "").split("--")[0] or k[2] or "").upper())): n for k, n in rows.items()})
 
 
 def current_versions(tables_dir):
-    rows = current_of(tables_dir, versions_of)
-    return Counter({(*k, None): n for k, n in rows.items()})
+    texts = {}
+    for row in pq.read_table(f"{tables_dir}/bill_texts.parquet").to_pylist():
+        if row["text"] is not None:
+            texts[row["ftp_pdf_url"]] = min(row["text"], texts.get(row["ftp_pdf_url"], row["text"]))
+    return Counter({(*k, texts.get(k[-1])): n for k, n in current_of(tables_dir, versions_of).items()})

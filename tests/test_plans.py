@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billtrail import jobs
-from billtrail.operators import quality
+from billtrail.operators import quality, rollups
 from billtrail.plans import reports
 
 REPORTS = ["tracker", "bills_by_hearing_date", "call_to_action", "member_votes", "bills_past_committee",
@@ -60,7 +60,7 @@ def test_tracker_agrees_with_the_feature_jobs(spark, request, folder):
                 .join(jobs.max_position(spark, tables_dir).select(*key, F.col("position_max").alias("position")),
                       key, "left")
                 .join(jobs.party_share(spark, tables_dir).select(*key, "p_dem"), key, "left")
-                .join(jobs.tag_text_rollup(spark, tables_dir).select(*key, F.col("topics").alias("unique_topics")),
+                .join(rollups.topic_rollup(jobs.current_subjects(spark, tables_dir)).select(*key, F.col("topics").alias("unique_topics")),
                       key, "left")
                 .select(*key, "caption", "last_action_date", F.coalesce("status", F.lit("Unassigned")).alias("status"),
                         "position", "p_dem", "unique_topics"))
