@@ -1,16 +1,17 @@
 """License notices in texts, found by set containment and by fixed phrases.
 
-A template is the wording of a notice.  ``license_matches`` finds every line
-that holds at least the given share of a template's distinct words, wherever
-they stand.  It is an exact join of all lines with all templates that compares
-few of them:
-
-- all template words are put in one order, those in the fewest lines first, by
-  counting them over the whole collection;
-- a line can only reach the share if it holds one of a template's first words
-  in that order (``prefix``), and enough words at all (length filter);
-- from the place of the first common word on, only what is left of the
-  template can still match (positional filter).
+A template is the wording of a notice.  ``license_matches`` finds every stretch
+of a text that holds at least the given share of a template's distinct words,
+in any order and across line breaks, and is at most ``STRETCH`` times as long
+as the template.  It compares all stretches with all templates exactly, but
+looks at few of them:
+
+- all template words are put in one order, those that are rarest in the whole
+  collection first;
+- a stretch can only reach the share if it holds one of a template's first
+  words in that order (prefix filter), and enough words at all (length filter);
+- after each word in that order, stretches that the words left cannot bring to
+  the share are dropped (positional filter).
 
 Fixed phrases count wherever their words stand one after another.
 
@@ -47,8 +48,10 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification,"
             " are permitted provided that the following conditions are met"),
 ]
-# Share of a template's distinct words that a line must hold.
+# Share of a template's distinct words that a notice must hold.
 CONTAINMENT = 0.9
+# Most words of a notice, as a multiple of its template's: room for names, comment marks and other insertions.
+STRETCH = 2
 
 MATCHES = ("doc_id bigint, n_words bigint, phrases array<struct<label:string,start:bigint>>, "
            "notices array<struct<label:string,line:bigint,containment:double>>")
@@ -62,33 +65,57 @@ def _hashes(text: str) -> np.ndarray:
 class Template:
     label: str
     words: np.ndarray   # distinct word hashes, rarest first
-    least: int          # words a line must share
-
-    @property
-    def prefix(self) -> np.ndarray:
-        """Words of which every line that matches holds at least one."""
-        return self.words[:len(self.words) - self.least + 1]
-
-    def shared(self, line: np.ndarray) -> int:
-        """Number of template words in ``line``; 0 once too few are left to match."""
-        if len(line) < self.least:
-            return 0
-        present = set(line.tolist())
-        shared = 0
-        for place, word in enumerate(self.words.tolist()):
-            shared += word in present
-            if shared + len(self.words) - place - 1 < self.least:
-                return 0
-        return shared
-
-
-def _lines(table: WordTable) -> np.ndarray:
-    """Number of the line breaks before each word."""
-    return np.searchsorted(np.flatnonzero(table.data == 10), table.start)
+    least: int          # words a notice must share
+    longest: int        # words a notice may have
+
+    def stretches(self, table: WordTable, places: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First word, last word and number of shared words of all stretches that match.
+
+        ``places`` has the places of every template word in ``table``.  There is
+        one stretch for each first word, as short as its shared words allow.
+        """
+        found = [places[word] for word in self.words.tolist()]
+        rare = np.sort(np.concatenate(found[:len(found) - self.least + 1]))
+        start = np.sort(np.concatenate(found)) if len(rare) else rare
+        stop = np.minimum(start + self.longest, table.first[np.searchsorted(table.first, start, "right")])
+        near = np.append(rare, len(table.hashes))[np.searchsorted(rare, start)]
+        kept = (near < stop) & (stop - start >= self.least)
+        start, stop = start[kept], stop[kept]
+        last, shared = start.copy(), np.zeros(len(start), np.int64)
+        for left, at in zip(range(len(found) - 1, -1, -1), found):
+            following = np.append(at, len(table.hashes))[np.searchsorted(at, start)]
+            inside = following < stop
+            shared += inside
+            last = np.where(inside, np.maximum(last, following), last)
+            kept = shared + left >= self.least
+            start, stop, last, shared = start[kept], stop[kept], last[kept], shared[kept]
+        return start, last, shared
+
+
+def _apart(start: np.ndarray, last: np.ndarray, shared: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First word and shared words of stretches that do not overlap: those with most shared words, then the first."""
+    # Of stretches that end with the same word and share as many, only the shortest has no stray words in front.
+    tight = np.append((last[1:] != last[:-1]) | (shared[1:] != shared[:-1]), True)[:len(start)]
+    start, last, shared = start[tight], last[tight], shared[tight]
+    taken: set[int] = set()
+    for i in np.lexsort((start, -shared)).tolist():
+        words = range(int(start[i]), int(last[i]) + 1)
+        if taken.isdisjoint(words):
+            taken.update(words)
+            yield int(start[i]), int(shared[i])
+
+
+def _places(table: WordTable, words: np.ndarray) -> dict[int, np.ndarray]:
+    """Places of each of the sorted, hashed ``words`` in ``table``."""
+    at = np.minimum(np.searchsorted(words, table.hashes), len(words) - 1)
+    known = np.flatnonzero(words[at] == table.hashes)
+    known = known[np.argsort(at[known], kind="stable")]
+    ends = np.searchsorted(at[known], np.arange(len(words) + 1))
+    return {word: known[low:high] for word, low, high in zip(words.tolist(), ends, ends[1:])}
 
 
 def word_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, int]:
-    """In how many lines of ``documents`` each of the hashed ``words`` stands."""
+    """How often each of the hashed ``words`` stands in ``documents``."""
     words = np.unique(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,11 +124,7 @@ def word_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, int]:
             texts = batch.column(0)
             for low, high in blocks(texts):
                 table = word_table(texts.slice(low, high - low), LETTER_WORDS, lower=True)
-                at = np.minimum(np.searchsorted(words, table.hashes), len(words) - 1)
-                known = np.flatnonzero(words[at] == table.hashes)
-                row = np.searchsorted(table.first, known, "right")
-                once = np.unique(((_lines(table)[known] + row) * len(words) + at[known]))
-                totals += np.bincount(once % len(words), minlength=len(words))
+                totals += [len(at) for at in _places(table, words).values()]
         yield pa.RecordBatch.from_pydict({"word": np.arange(len(words)), "n": totals})
 
     counted = (documents.select("text").mapInArrow(count, "word bigint, n bigint")
@@ -116,15 +139,20 @@ def license_matches(documents: DataFrame, templates: Sequence[tuple[str, str]] =
     """Phrases and notices of every document.
 
     Columns: ``doc_id``, ``n_words``, ``phrases`` (label and number of the
-    first word, from 0) and ``notices`` (label, line from 0 and share of the
-    template's words found).  A null text counts as empty, repeated rows give
+    first word, from 0) and ``notices`` (label, line from 0 on which it starts and
+    share of the template's words found).  Of notices of one template that
+    overlap, the one with the largest share counts.  A null text counts as empty, repeated rows give
     repeated rows, and other columns are not read.  Templates are wordings
     given by the caller, not data, and travel with the job.
     """
-    wordings = [(label, np.unique(_hashes(text))) for label, text in templates]
-    frequency = word_frequencies(documents, np.concatenate([words for _, words in wordings]))
-    ranked = [Template(label, np.array(sorted(words.tolist(), key=lambda w: (frequency[w], w)), np.uint64),
-                       max(1, math.ceil(containment * len(words) - 1e-9))) for label, words in wordings]
+    wordings = [(label, _hashes(text)) for label, text in templates]
+    vocabulary = np.unique(np.concatenate([words for _, words in wordings]))
+    frequency = word_frequencies(documents, vocabulary)
+    ranked = []
+    for label, words in wordings:
+        distinct = sorted(set(words.tolist()), key=lambda w: (frequency[w], w))
+        ranked.append(Template(label, np.array(distinct, np.uint64),
+                               max(1, math.ceil(containment * len(distinct) - 1e-9)), STRETCH * len(words)))
     sought = [(label, _hashes(text)) for label, text in phrases]
 
     def phrase_places(table: WordTable) -> Iterator[tuple[int, str, int]]:
@@ -139,17 +167,11 @@ def license_matches(documents: DataFrame, templates: Sequence[tuple[str, str]] =
                 yield row, label, start - int(table.first[row])
 
     def notice_places(table: WordTable) -> Iterator[tuple[int, str, int, float]]:
-        lines = _lines(table)
-        breaks = lines + np.repeat(np.arange(len(table.first) - 1), np.diff(table.first))
+        places = _places(table, vocabulary)
         for template in ranked:
-            hits = np.flatnonzero(np.isin(table.hashes, template.prefix))
-            _, one_each = np.unique(breaks[hits], return_index=True)
-            for hit in hits[one_each].tolist():
-                low, high = np.searchsorted(breaks, [breaks[hit], breaks[hit] + 1])
-                shared = template.shared(table.hashes[low:high])
-                if shared:
-                    row = int(np.searchsorted(table.first, hit, "right")) - 1
-                    yield row, template.label, hit, shared / len(template.words)
+            for start, shared in _apart(*template.stretches(table, places)):
+                row = int(np.searchsorted(table.first, start, "right")) - 1
+                yield row, template.label, start, shared / len(template.words)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +182,8 @@ def license_matches(documents: DataFrame, templates: Sequence[tuple[str, str]] =
                 found, notices = ([[] for _ in range(high - low)] for _ in range(2))
                 for row, label, start in phrase_places(table):
                     found[row].append({"label": label, "start": start})
-                for row, label, hit, share in notice_places(table):
-                    before = table.data[table.at[row]:table.start[hit]]
+                for row, label, start, share in notice_places(table):
+                    before = table.data[table.at[row]:table.start[start]]
                     notices[row].append({"label": label, "line": int(np.count_nonzero(before == 10)),
                                          "containment": share})
                 yield pa.RecordBatch.from_arrays([

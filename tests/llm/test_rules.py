@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import string
+import textwrap
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -97,8 +98,9 @@ def test_licenses(spark):
             parts = phrase.split()
             places += [(i, label) for i in range(len(words)) if words[i:i + len(parts)] == parts]
         labels = {label for _, label in places}
-        for line, (label, template) in itertools.product(text.split("\n"), licenses.TEMPLATES):
-            share = len(set(plain(template)) & set(plain(line))) / len(set(plain(template)))
+        for label, template in licenses.TEMPLATES:
+            sought, longest = set(plain(template)), licenses.STRETCH * len(plain(template))
+            share = max(len(sought & set(words[i:i + longest])) / len(sought) for i in range(len(words) or 1))
             if share >= licenses.CONTAINMENT:
                 labels.add(label)
                 best = max(best, share)
@@ -107,6 +109,19 @@ def test_licenses(spark):
                                   ",".join(sorted({label for _, label in places})), ",".join(sorted(labels)), best)
 
 
+def test_notices_run_across_lines_but_not_across_texts(spark):
+    notices = {label: template for label, template in licenses.TEMPLATES if len(template) > 90}
+    wrapped = ["/*\n" + "\n".join(f" * {line}" for line in textwrap.wrap(template, 50)) for template in notices.values()]
+    scattered = " and so on ".join(["released", *["word"] * 9, "under", "the", *["word"] * 9, "mit", "license"])
+    twice = f"First\n{notices['bsd']}\n{notices['bsd']}"
+    halves = [notices["bsd"][:70], notices["bsd"][70:]]
+    rows = licenses.license_matches(documents(spark, [*wrapped, scattered, twice, *halves]).coalesce(1)).collect()
+    found = {row.doc_id: [tuple(notice) for notice in row.notices] for row in rows}
+    assert [found[i] for i in range(len(notices))] == [[(label, 1, 1.0)] for label in notices]
+    assert found[len(notices)] == [] and found[len(notices) + 1] == [("bsd", 1, 1.0), ("bsd", 2, 1.0)]
+    assert found[len(notices) + 2] == found[len(notices) + 3] == []
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(1)
     for _ in range(300):
