@@ -6,6 +6,8 @@ into one piece more than it may have edits, one piece at least is untouched in
 any such stretch.  So all pieces of all items are looked for in one pass over
 each text, and only around their places is the edit distance worked out, with
 one machine operation per text character for all of the item's characters.
+Items of fewer than ``LEAST_WORDS`` words resemble too many other phrases, so
+they count only where they stand unchanged and as whole words.
 
 Texts are compared in lower case with ASCII punctuation and white space as
 single spaces.
@@ -13,6 +15,8 @@ single spaces.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,9 +27,13 @@ from pyspark.sql import functions as F
 from billtrail.llm.tables import stored, without_rows
 
 ERRORS = 8               # percent of an item's characters
-LEAST_WORDS = 5          # shorter items stand in any text by chance and are not looked for
+LEAST_WORDS = 5          # shorter items must stand unchanged and as whole words
 BLOCK_CHARS = 1_000_000  # item characters that one pass looks for
 
+# Scripts written without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Each character of those scripts counts as a word.
+_WORDS = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
 _SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
@@ -34,12 +42,24 @@ def plain(text: str) -> str:
     return b" ".join(text.lower().encode().translate(_SPACED).split()).decode()
 
 
+def _joined(left: str, right: str) -> bool:
+    """Whether two neighbouring characters belong to one word."""
+    return all(unicodedata.category(c)[0] in "LMN" and not re.match(f"[{_UNSPACED}]", c) for c in (left, right))
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether the stretch of ``text`` neither starts nor ends inside a word."""
+    return not (start > 0 and _joined(text[start - 1], text[start])
+                or end < len(text) and _joined(text[end - 1], text[end]))
+
+
 class Pattern:
     """One item prepared for the bit-parallel edit distance."""
 
     def __init__(self, name, text: str, errors: int):
         self.name, self.text = name, text
-        self.budget = len(text) * errors // 100
+        self.short = len(_WORDS.findall(text)) < LEAST_WORDS
+        self.budget = 0 if self.short else len(text) * errors // 100
         self.masks: dict[str, int] = {}
         for place, letter in enumerate(text):
             self.masks[letter] = self.masks.get(letter, 0) | 1 << place
@@ -83,6 +103,10 @@ def find_items(text: str, automaton) -> Iterator[tuple[Pattern, int, int]]:
     for end, found in automaton.iter(text) if len(automaton) else ():
         for pattern, low, length in found:
             start = end + 1 - length - low
+            if pattern.short:
+                if id(pattern) not in best and whole_words(text, start, end + 1):
+                    best[id(pattern)] = pattern, 0, start
+                continue
             starts = tried.setdefault(id(pattern), [])
             if starts and abs(starts[-1] - start) <= pattern.budget:
                 continue
@@ -127,8 +151,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, errors: int = ERROR
     ``near_word`` (number of the word, from 0, about where that place starts).
     Items are taken in blocks of at most about ``BLOCK_CHARS`` characters, each
     with its own pass over the documents, so a benchmark may have any size.
-    Null texts hold nothing.  Items of fewer than ``LEAST_WORDS`` words are not
-    looked for.  Repeated documents give repeated rows; items that share an
+    Null texts hold nothing, and items without any word are not looked for.
+    Repeated documents give repeated rows; items that share an
     ``item_id`` count as one row each.
     """
     texts = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), "text")
@@ -138,7 +162,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, errors: int = ERROR
     for block in range(count):
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
         items = [(row["item_id"], plain(row["text"])) for row in rows]
-        found.append(_search(documents, [item for item in items if item[1].count(" ") + 1 >= LEAST_WORDS], errors))
+        found.append(_search(documents, [item for item in items if item[1]], errors))
     return reduce(DataFrame.union, found)
 
 

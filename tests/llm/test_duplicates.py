@@ -112,3 +112,14 @@ def test_benchmark_items_are_found_with_small_changes(spark):
     assert {(d, i) for d, i, _ in found} == {(1, 10), (2, 10), (3, 10), (7, 10)} and (1, 10, 0) in found
     assert sorted(r.doc_id for r in contamination.without_benchmark(documents, benchmark).collect()) == [4, 5, 6]
     assert contamination.contaminated(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    chinese = "水在标准大气压下加热到一百摄氏度时会沸腾并变成水蒸气"
+    texts = ["Q: Who discovered radium? A: Curie", "who discovered radiums", "他问：" + chinese + "。", "who discovered, radium",
+             "首都是哪里", "“Radium”", "who discovered radio", "水在标准大气压下加热到一百摄氏度时会沸腾，并变成水蒸气"]
+    documents = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(10, "Who discovered radium?"), (11, chinese), (12, "首都"), (13, "radium"), (14, "?!")],
+                                      "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in contamination.contaminated(documents, benchmark).collect()}
+    assert found == {(0, 10, 0), (3, 10, 0), (2, 11, 0), (7, 11, 1), (4, 12, 0), (0, 13, 0), (3, 13, 0), (5, 13, 0)}
