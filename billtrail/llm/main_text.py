@@ -16,6 +16,7 @@ same pages, on blocks whose elements tell what they are.
 from __future__ import annotations
 
 import html
+import itertools
 import math
 import re
 from collections import deque
@@ -54,12 +55,17 @@ BOILERPLATE_NAMES = {
     "notices", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond",
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar",
     "widget"}
+# Texts of others than the page's author: these never hold the main text, however long they are.
+FOREIGN_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "promo",
+                 "promotion", "recommended", "related", "replies", "respond", "sponsor", "sponsored"}
+# What follows these words in a class tells of a layout, not of the element: ``with-sidebar``.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
 CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "story"}
 
 # Weights of the block model before fitting, for the features in ``Block.features``.
 FIRST_WEIGHTS = np.array([-2.0, 1.0, -4.0, 1.0, 0.5, -0.5, 0.5, 0.0])
 SAMPLE_PAGES = 300
-PLAIN_COST = 8.0       # cost of a label against the elements' plain meaning
+PLAIN_COST = 4.5       # cost of a label against the elements' meaning; the model and both neighbours outweigh it
 MODEL_COST = 3.0       # most that the model may add
 NEXT_COST, PARENT_COST = 1.0, 0.5
 
@@ -80,41 +86,67 @@ class Block:
                 float(self.element[:1] == "h" and self.element[1:].isdigit()), self.place]
 
 
-def _sign(element: str, attributes: str, around: int) -> int:
-    """What an element says about its text, given what the elements around it say."""
+def _names(attributes: str) -> set[str]:
+    """Words of an element's classes, id and role that tell what it is."""
     names: set[str] = set()
     for _, value in NAMES.findall(attributes):
-        names.update(re.split(r"[^a-z]+", value.lower()))
+        for name in value.lower().split():
+            words = re.findall(r"[a-z]+", name)
+            names.update(itertools.takewhile(lambda word: word not in LAYOUT_WORDS, words))
+    return names
+
+
+def _sign(element: str, names: set[str], around: int) -> int:
+    """What an element says about its text, given what the elements around it say."""
     if element in ("html", "body"):
         return 0
     if element == "main" or "main" in names and not names & BOILERPLATE_NAMES:
         return 1
+    if element == "article" and around >= 0 and not names & FOREIGN_NAMES:
+        return 1
     if element in BOILERPLATE_ELEMENTS or element == "header" and around <= 0:
         return -1
     if names & BOILERPLATE_NAMES and not re.fullmatch(r"h[1-6]", element):
         return -1
-    if around >= 0 and (element == "article" or names & CONTENT_NAMES):
+    if around >= 0 and names & CONTENT_NAMES:
         return 1
     return around
 
 
-def page_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, white space as single spaces and references decoded."""
+def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
+    """Blocks of text in page order, white space as single spaces and references decoded.
+
+    A form or an element with a class such as ``search`` may be wrapped around
+    the whole page.  If one holds most of the text, the page is read again with
+    its number in ``wide``, and what the element is called counts for nothing.
+    """
     blocks: list[Block] = []
+    length, content = 0, 0                         # characters so far, and those in content elements
+    wrappers: dict[int, tuple[bool, int, int]] = {}  # by number: whether a form, and both counts at its start
+    page_wide: list[tuple[int, bool, int, int]] = []  # number, whether a form, and both counts within
     open_elements = [("", 0, 0)]  # name, sign, number
     count, links, at = 0, 0, 0
     pieces: list[str] = []
     linked = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, length, content
         text = " ".join("".join(pieces).split())
         if text:
+            length += len(text)
+            content += len(text) if open_elements[-1][1] > 0 else 0
             name, sign, number = next(e for e in reversed(open_elements) if e[0] not in INLINE)
             blocks.append(Block(text, open_elements[-1][1], number, name, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        for _, _, number in open_elements[depth:]:
+            if number in wrappers:
+                form, before, content_before = wrappers.pop(number)
+                page_wide.append((number, form, length - before, content - content_before))
+        del open_elements[depth:]
+
     def close(names: set[str], within: set[str]) -> None:
         """End the innermost of the named elements and all inside it."""
         nonlocal links
@@ -123,7 +155,7 @@ def page_blocks(page: str) -> list[Block]:
                 if any(e[0] not in INLINE or e[1] != open_elements[depth - 1][1] for e in open_elements[depth:]):
                     flush()
                 links -= sum(e[0] == "a" for e in open_elements[depth:])
-                del open_elements[depth:]
+                leave(depth)
                 return
             if open_elements[depth][0] in within:
                 return
@@ -162,14 +194,28 @@ def page_blocks(page: str) -> list[Block]:
                 flush()
                 close({"p"}, CONTAINERS)
                 close(ENDS.get(name, set()), CONTAINERS - ENDS.get(name, set()))
-            sign = _sign(name, attributes, open_elements[-1][1])
-            if sign != open_elements[-1][1]:
-                flush()
             count += 1
+            names = _names(attributes)
+            around = open_elements[-1][1]
+            if count in wide:
+                sign = _sign("div" if name == "form" else name, names - BOILERPLATE_NAMES, around)
+            else:
+                sign = _sign(name, names, around)
+            if sign != around:
+                flush()
+            if name == "form" or names & BOILERPLATE_NAMES and name not in BOILERPLATE_ELEMENTS:
+                if not names & FOREIGN_NAMES:
+                    wrappers[count] = name == "form", length, content
             links += name == "a"
             open_elements.append((name, sign, count))
     add(page[at:].partition("<!--")[0])
     flush()
+    leave(1)
+    # A wrapper other than a form must also leave no content element outside: a long footer is none.
+    around_page = frozenset(number for number, form, held, content_held in page_wide
+                            if 2 * held > length and (form or content_held == content))
+    if around_page and not wide:
+        return page_blocks(page, around_page)
     for number, block in enumerate(blocks):
         block.place = number / len(blocks)
     return blocks

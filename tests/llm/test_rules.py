@@ -149,3 +149,19 @@ def test_main_text(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[1].text == "A title\nFirst & bold text.\nSecond one." and found[1].n_chars == len(found[1].text)
     assert found[2].text == found[3].text == "" and found[4].text.count("\n") == 4 and 5 in found
+
+
+WEIGHTS = main_text.FIRST_WEIGHTS
+STORY = "".join(f"<p>This is sentence number {i} of a story, which goes on for a while.</p>" for i in range(4))
+STORY_TEXT = "\n".join(f"This is sentence number {i} of a story, which goes on for a while." for i in range(4))
+
+
+def test_elements_around_the_whole_page_do_not_hide_its_text():
+    menu, end = '<nav><a href="/">Home</a></nav>', "<footer>All rights reserved</footer>"
+    for page in (f"<form>{menu}<article>{STORY}</article>{end}</form>", f"<form>{menu}<div>{STORY}</div>{end}</form>",
+                 f'{menu}<div class="with-sidebar"><article>{STORY}</article></div>{end}',
+                 f'{menu}<article class="post has-sidebar">{STORY}</article>{end}',
+                 f'<div class="search">{menu}<article>{STORY}</article><div class="sidebar">Top</div></div>{end}'):
+        assert main_text.main_text(page, WEIGHTS) == STORY_TEXT, page
+    for other in (f'<div class="footer">{STORY}</div>', f'<section class="comments"><article>{STORY}</article></section>'):
+        assert main_text.main_text(f"<article><p>Short news.</p></article>{other}", WEIGHTS) == "Short news."
