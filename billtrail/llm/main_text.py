@@ -34,13 +34,21 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/<>]*+)([^>]*+)>", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 
-# Elements whose content is not text of the page.
-UNSEEN = {"script", "style", "title", "textarea", "template", "noscript", "iframe", "svg", "select",
-          "button", "object", "canvas", "audio", "video", "math", "datalist"}
+# Elements whose content is not text of the page.  Those of the first kind run to the end of the page if they have no
+# end tag.  Those of the second then hide only the text directly in them, until the element around them ends.
+RAW = {"script", "style", "title", "textarea", "template", "noscript", "iframe"}
+UNSEEN = {"svg", "select", "button", "object", "canvas", "audio", "video", "datalist", "option", "optgroup",
+          "annotation", "annotation-xml"}
+UNSEEN_TAGS = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</\1|\Z)"
+    rf"|<(/?)({'|'.join(sorted(UNSEEN))})(?=[\s/>])[^<>]*", re.DOTALL | re.IGNORECASE)
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
-          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
+          "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
+          "math", "menclose", "merror", "mfenced", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded",
+          "mphantom", "mprescripts", "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup",
+          "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 # An opening tag ends these elements if they are still open within the nearest of the containers.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -113,6 +121,20 @@ def _sign(element: str, names: set[str], around: int) -> int:
     return around
 
 
+def _unseen_ends(page: str) -> dict[int, int]:
+    """Where each of the ``UNSEEN`` elements that have an end tag ends, by the place where it starts."""
+    ends: dict[int, int] = {}
+    started: dict[str, list[int]] = {}
+    for tag in UNSEEN_TAGS.finditer(page):
+        name = (tag[3] or "").lower()
+        if name and not tag[2]:
+            if not tag[0].endswith("/"):
+                started.setdefault(name, []).append(tag.start())
+        elif started.get(name):
+            ends[started[name].pop()] = tag.end() + page.startswith(">", tag.end())
+    return ends
+
+
 def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
     """Blocks of text in page order, white space as single spaces and references decoded.
 
@@ -121,6 +143,7 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
     its number in ``wide``, and what the element is called counts for nothing.
     """
     blocks: list[Block] = []
+    unseen_ends: dict[int, int] | None = None
     length, content = 0, 0                         # characters so far, and those in content elements
     wrappers: dict[int, tuple[bool, int, int]] = {}  # by number: whether a form, and both counts at its start
     page_wide: list[tuple[int, bool, int, int]] = []  # number, whether a form, and both counts within
@@ -162,6 +185,8 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if next(e[0] for e in reversed(open_elements) if e[0] not in INLINE) in UNSEEN:
+            return
         text = html.unescape(text)
         pieces.append(text)
         linked += len(text) if links else 0
@@ -179,20 +204,29 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
             if name not in INLINE:
                 flush()
             close({name}, set())
-        elif name in UNSEEN:
-            if name not in ("button", "select", "svg", "math"):
-                flush()
+            continue
+        if name in RAW:
+            flush()
             if not attributes.endswith("/"):
                 end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.IGNORECASE).search(page, at)
                 at = end.end() if end else len(page)
-        elif name in EMPTY:
+            continue
+        if name in UNSEEN:
+            unseen_ends = _unseen_ends(page) if unseen_ends is None else unseen_ends
+            if found.start() in unseen_ends or attributes.endswith("/"):
+                if name not in ("button", "select", "svg", "annotation", "annotation-xml"):
+                    flush()
+                at = max(at, unseen_ends.get(found.start(), at))
+                continue
+        if name in EMPTY:
             pieces.append(" " if name in INLINE else "")
             if name not in INLINE:
                 flush()
         else:
             if name not in INLINE:
                 flush()
-                close({"p"}, CONTAINERS)
+                if name not in UNSEEN:
+                    close({"p"}, CONTAINERS)
                 close(ENDS.get(name, set()), CONTAINERS - ENDS.get(name, set()))
             count += 1
             names = _names(attributes)

@@ -165,3 +165,11 @@ def test_elements_around_the_whole_page_do_not_hide_its_text():
         assert main_text.main_text(page, WEIGHTS) == STORY_TEXT, page
     for other in (f'<div class="footer">{STORY}</div>', f'<section class="comments"><article>{STORY}</article></section>'):
         assert main_text.main_text(f"<article><p>Short news.</p></article>{other}", WEIGHTS) == "Short news."
+
+
+def test_unclosed_elements_hide_only_their_own_text():
+    for page in (f"<article><object data=a>{STORY}</article>", f"<video src=a>No<article>{STORY}</article><video>No</video>",
+                 f"<article>{STORY}<button>Buy</article>", f"<article><video><p>No video</p></video>{STORY}</article>"):
+        assert main_text.main_text(page, WEIGHTS) == STORY_TEXT, page
+    formula = "<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert main_text.main_text(formula, WEIGHTS) == "So a=2 holds."
