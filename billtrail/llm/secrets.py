@@ -37,6 +37,10 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-="
 THRESHOLD = 30.0
 # Documents and random strings the models are counted from.
 SAMPLE_ROWS = 2000
+# Groups of sources that have equal shares in the sample.
+SOURCE_GROUPS = 64
+# What ruled lines and placeholders repeat.
+RULES = ["-", "_", "+", "/", "-+", "_-", "x", "X"]
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -73,12 +77,25 @@ def _place(character: Column | str) -> Column:
     return F.position(F.col(character) if isinstance(character, str) else character, F.lit(LETTERS))
 
 
+def sample_of_sources(documents: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` texts at most from all parts of ``documents``, the same ones in every run.
+
+    If there is a column ``source``, small sources have as large a share as big
+    ones, as far as they have documents.
+    """
+    group = F.pmod(F.xxhash64("source"), F.lit(SOURCE_GROUPS)) if "source" in documents.columns else F.lit(0)
+    counts = {row["group"]: row["count"] for row in documents.groupBy(group.alias("group")).count().collect()}
+    shares = F.array(*[F.lit(rows / len(counts) / counts[i] if i in counts else 0.0) for i in range(SOURCE_GROUPS)])
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    return documents.where(drawn < F.get(shares, group.cast("int"))).select("text")
+
+
 def labelled_tokens(documents: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """A sample of ``token`` and ``random``: words of ``rows`` documents and as many random strings.
+    """A sample of ``token`` and ``random``: words of about ``rows`` documents and as many random strings.
 
-    Ordinary tokens are the words themselves and identifiers built from
+    Ordinary tokens are the words themselves, identifiers built from
     neighbouring words in the usual ways (camel case, underscores, hyphens,
-    paths).  Words that a fixed pattern matches are left out.  The random
+    paths, upper-case constants), dates and ruled lines.  Words that a fixed pattern matches are left out.  The random
     strings are digests of running numbers in lower and upper hexadecimal
     digits, base 64 and its URL-safe form.
     """
@@ -88,13 +105,22 @@ def labelled_tokens(documents: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     pairs = F.arrays_zip(plain.alias("word"), F.slice(plain, 2, 1 << 30).alias("next"))
     joined = F.transform(pairs, lambda pair, i: F.get(F.array(
         pair["word"], F.concat(F.initcap(pair["word"]), F.initcap(pair["next"])),
-        *[F.concat_ws(mark, pair["word"], pair["next"]) for mark in "_-/"]), i % 5))
-    words = (documents.select("text").limit(rows)
+        *[F.concat_ws(mark, pair["word"], pair["next"]) for mark in "_-/"],
+        F.upper(F.concat_ws("_", pair["word"], pair["next"])), F.concat(F.lit("/"), pair["word"], F.lit("/"))), i % 7))
+    words = (sample_of_sources(documents, rows)
              .select(F.explode(joined).alias("token"), F.lit(False).alias("random")).where("token is not null"))
+    number = F.col("id").cast("int")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), number * 37 % 25000)
+    clock = F.concat_ws("-", *[F.lpad((number * step % most).cast("string"), 2, "0")
+                               for step, most in ((1, 24), (7, 60), (13, 60))])
+    rule = F.repeat(F.get(F.array(*map(F.lit, RULES)), number % len(RULES)), number % 60 + 20)
+    made = F.array(*[F.date_format(day, form) for form in ("yyyy-MM-dd", "yyyyMMdd", "yyyy/MM/dd")],
+                   F.concat_ws("_", day.cast("string"), clock), F.concat_ws("T", day.cast("string"), clock), rule)
     digest = F.sha2(F.col("id").cast("string"), 256)
     coded = F.base64(F.unhex(digest))
     strings = F.array(digest, F.upper(digest), coded, F.translate(coded, "+/", "-_"))
-    return words.union(spark.range(rows).select(F.explode(strings).alias("token"), F.lit(True)))
+    return (words.union(spark.range(rows).select(F.explode(made), F.lit(False)))
+            .union(spark.range(rows).select(F.explode(strings), F.lit(True))))
 
 
 def train(samples: DataFrame) -> list[float]:
@@ -181,8 +207,8 @@ def secret_places(documents: DataFrame) -> DataFrame:
     Columns: ``doc_id``, ``n_assign``, ``n_access``, ``n_hex`` and
     ``n_random`` (spans of each kind), ``base_sha256`` (digest of the fixed
     patterns' spans) and ``spans`` (all spans as text).  A null text counts as
-    empty, repeated rows give repeated rows, and columns other than ``doc_id``
-    and ``text`` are not read.
+    empty, repeated rows give repeated rows, and columns other than ``doc_id``,
+    ``text`` and, if there is one, ``source`` are not read.
     """
     ratios = train(labelled_tokens(documents))
     found = documents.select("doc_id", secret_spans(F.coalesce("text", F.lit("")), ratios).alias("found"))

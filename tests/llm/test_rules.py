@@ -87,6 +87,24 @@ def test_random_strings_are_told_from_identifiers(spark, small_dir):
     assert len(passed & set(strings)) >= 0.95 * len(strings) and not passed & set(names)
 
 
+def test_ordinary_strings_of_other_kinds_are_no_secrets(spark, small_dir):
+    names = ["-" * 20, "_" * 24, "-" * 300, "------+----------+-------", "MAX_CONNECTION_POOL_SIZE_DEFAULT",
+             "DATABASE_READ_TIMEOUT_SECONDS", "HTTP_STATUS_NOT_ACCEPTABLE", "2024-03-15_2024-04-15", "2019-11-30T23-59-59",
+             "backup-2023-12-31-full", "/usr/local/share/applications", "src/main/resources/templates"]
+    ratios = secrets.train(secrets.labelled_tokens(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    scores = (spark.createDataFrame([(name,) for name in names], "token string")
+              .select("token", secrets.randomness(F.col("token"), ratios).alias("score")).collect())
+    assert [tuple(row) for row in scores if row.score >= secrets.THRESHOLD] == []
+
+
+def test_the_sample_of_ordinary_strings_has_all_sources(spark):
+    rows = [(i, "prose" if i < 900 else "code", f"text{i}") for i in range(1000)]
+    texts = [row.text for row in secrets.sample_of_sources(
+        spark.createDataFrame(rows, "doc_id long, source string, text string"), 100).collect()]
+    late = sum(int(text[4:]) >= 900 for text in texts)
+    assert 70 <= len(texts) <= 130 and 30 <= late <= 70
+
+
 def test_licenses(spark):
     def plain(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
