@@ -1,12 +1,13 @@
 """Natural bill order and report positions without a single-partition window.
 
 A global ``rank() OVER (ORDER BY …)`` would move every row into one task.
-:func:`global_position` range-partitions on the sort keys instead, ranks
-inside each partition and adds the number of rows in all earlier partitions.
-Equal keys always land in the same range partition, so ties never straddle a
-boundary and the result equals a global rank.  The ranked partitions are
-checkpointed once so that the offsets are computed from exactly the rows
-that were ranked.
+:func:`global_position` range-partitions on the sort keys instead, numbers the
+rows of each sorted partition and adds the number of rows in all earlier
+partitions.  Equal keys always land in the same range partition, so ties never
+straddle a boundary, and the window that gives them their first row's number
+needs no shuffle of its own: rows cross the network once.  The numbered
+partitions are checkpointed once so that the offsets are computed from exactly
+the rows that were numbered.
 """
 
 from __future__ import annotations
@@ -42,14 +43,17 @@ def global_position(df: DataFrame, order: Sequence[tuple[Column, bool]], name: s
     keyed = df.select("*", *[expr.alias(k) for (expr, _), k in zip(order, names)])
     directed = [F.col(k).desc_nulls_last() if desc else F.col(k).asc_nulls_last()
                 for (_, desc), k in zip(order, names)]
-    ranged = keyed.repartitionByRange(n, *directed).withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*directed)
-    rank_fn = F.rank() if ties == "rank" else F.row_number()
+    # The id holds the partition in its upper bits and the row's place, from 0, in the lower 33.
+    ranged = (keyed.repartitionByRange(n, *directed).sortWithinPartitions(*directed)
+              .withColumn("_row", F.monotonically_increasing_id()))
+    first = F.min("_row").over(Window.partitionBy(*names)) if ties == "rank" else F.col("_row")
     # Range bounds come from sampling, so the ranked partitions are written
     # once to reliable storage; the partition sizes are then read from the
     # same rows, never from a second (possibly differently bounded) shuffle.
     shared_dir(spark)
-    local = ranged.withColumn("_local", rank_fn.over(w)).checkpoint(eager=True)
+    place = first.bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    local = (ranged.withColumn("_local", place).withColumn("_part", F.shiftright("_row", 33)).drop("_row")
+             .checkpoint(eager=True))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -31,14 +31,11 @@ def check_accepted_values(df: DataFrame, accepted: Mapping[str, tuple[Column, Se
     the reported value is the column's own text.  NULL always passes.
     Returns ``(column_name, value, n_rows)``.
     """
-    parts = []
-    for name, (tested, allowed) in accepted.items():
-        parts.append(df.where(tested.isNotNull() & ~tested.isin(*allowed))
-                     .select(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    tested = [F.when(~expr.isin(*allowed), F.struct(F.lit(name).alias("column_name"),
+                                                    F.col(name).cast("string").alias("value")))
+              for name, (expr, allowed) in accepted.items()]
+    return (df.select(F.inline(F.filter(F.array(*tested), lambda found: found.isNotNull())))
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

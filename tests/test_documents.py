@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import pytest
 
 import brute_documents as brute
 from billtrail import jobs
+from billtrail.plans import documents
+from billtrail.schemas import BILL_XML
+from billtrail.sources.bill_xml import TooManyRejectedDocuments
 from helpers import assert_same_rows, spark_rows
 
 CASES = {
-    "quarantine_bad_documents": (jobs.quarantine_bad_documents, brute.quarantine),
+    "quarantine_bad_documents": (partial(jobs.quarantine_bad_documents, budget=0.1), brute.quarantine),
     "read_bill_histories": (jobs.read_bill_histories, brute.summaries),
     "shred_bill_actions": (jobs.shred_bill_actions, brute.actions),
     "shred_bill_authors": (jobs.shred_bill_authors, brute.authors),
@@ -25,7 +31,7 @@ CASES = {
     "companion_pick": (jobs.companion_pick, brute.companion_pick),
     "pending_documents": (jobs.pending_documents, brute.pending_documents),
     "id_normalisation": (jobs.id_normalisation, brute.id_normalisation),
-    "refresh_bill_histories": (jobs.refresh_bill_histories, brute.refreshed_actions),
+    "refresh_bill_histories": (partial(jobs.refresh_bill_histories, budget=0.1), brute.refreshed_actions),
     "author_history_stream": (jobs.author_history_stream, brute.author_history),
     "current_companions": (jobs.current_companions, brute.current_companions),
     "current_links": (jobs.current_links, brute.current_links),
@@ -40,3 +46,21 @@ def test_document_job(spark, request, name, folder):
     tables_dir = request.getfixturevalue(folder)
     job, expected = CASES[name]
     assert_same_rows(spark_rows(job(spark, tables_dir)), expected(tables_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.quarantine_bad_documents, jobs.refresh_bill_histories])
+def test_more_rejected_documents_than_allowed(spark, odd_dir, job):
+    with pytest.raises(TooManyRejectedDocuments):
+        job(spark, odd_dir)
+
+
+def test_texts_that_tie_on_everything_else(spark):
+    """Made-up documents of one bill, fetched at one time from one address."""
+    at = dt.datetime(2025, 1, 1, 2)
+    texts = [f'<billhistory bill="89(R) HB {n}"><caption>{caption}</caption></billhistory>'
+             for n, caption in [(1, "bb"), (1, "ab"), (1, "ab"), (2, "zz")]]
+    docs = spark.createDataFrame([("x/HB.xml", "89R", at, text) for text in texts], BILL_XML)
+    for order in (documents.by_url(), documents.by_length()):
+        latest = documents.latest_document(docs, documents.HEADER_PARTS, order)
+        assert sorted((r.bill_id, r.doc.caption._VALUE) for r in latest.collect()) == [("HB1", "ab"), ("HB2", "zz")]
+    assert "content" not in documents.accepted(docs, documents.HEADER_PARTS).columns
