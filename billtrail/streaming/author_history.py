@@ -4,7 +4,7 @@ Landed bill documents arrive as files.  Each micro-batch parses its new
 documents and turns their author lists into observations stamped with the
 document's observation minute; :mod:`billtrail.streaming.history` folds
 them into the earliest and latest sighting per ``(bill_id, leg_id, author,
-author_type)``, writing only the keys each micro-batch changed.
+author_type)``.
 """
 
 from __future__ import annotations
@@ -65,5 +65,5 @@ def landing_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
 
 
 def read_author_history(spark: SparkSession, out_path: str) -> DataFrame:
-    """The author history written by the stream: every epoch's rows merged per key."""
+    """The author history kept by the stream."""
     return read_history_stream(spark, out_path, KEY).select(*KEY, FIRST, LAST)

@@ -1,19 +1,14 @@
 """Observation histories kept up to date by Structured Streaming.
 
 Snapshots land as files; every row of a snapshot is an observation of its
-content at the snapshot's observation time.  The stream folds observations
-into one row per distinct content with its earliest and latest sighting: the
-same stamp, append and compact cycle as a batch merge.  ``min``/``max`` are
-order-free and idempotent, so replays and late snapshots give the batch
-result and no watermark is needed; the aggregation state lives in the
-checkpoint folder, so a restart resumes without loss or double counting.
-
-The query runs in update mode: each micro-batch writes, as a new
-``epoch=<batch id>`` partition, the merged rows of only the contents it
-changed, so a batch costs what it changed, not the size of the whole
-history.  A replayed batch overwrites its own partition, and readers merge
-the epochs with the same ``min``/``max``.  For a very large state, run the
-session with the RocksDB state store.
+content at the snapshot's observation time.  Each micro-batch is reduced to
+one row per distinct content with its earliest and latest sighting and folded
+into the stored history, where only the buckets of the bills it holds are
+rewritten (see :mod:`billtrail.sinks.history_store`).
+
+The stream keeps no state of its own: all that is known stands in the history,
+once per content.  ``min``/``max`` are order-free and idempotent, so late
+snapshots, replayed batches and restarts give the batch result.
 """
 
 from __future__ import annotations
@@ -24,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtrail.operators.history import FIRST, LAST
+from billtrail.sinks.history_store import BUCKETS, merge_batch, read_stored_history
 
 
 def history_of(observations: DataFrame, content: Sequence[str], seen: str = "seen_at") -> DataFrame:
@@ -31,34 +27,30 @@ def history_of(observations: DataFrame, content: Sequence[str], seen: str = "see
     return observations.groupBy(*content).agg(F.min(seen).alias(FIRST), F.max(seen).alias(LAST))
 
 
-def _write_epoch(out_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(out_path))
-    return write
+def _merge_into(out_path: str, content: Sequence[str], seen: str, buckets: int):
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        merge_batch(history_of(batch, content, seen), out_path, f"batch-{epoch_id}", buckets)
+    return merge
 
 
 def start_history_stream(observations: DataFrame, content: Sequence[str], out_path: str, checkpoint: str,
-                         seen: str = "seen_at", available_now: bool = True):
+                         seen: str = "seen_at", available_now: bool = True, buckets: int = BUCKETS):
     """Start folding a streaming DataFrame of observations into the history at ``out_path``.
 
     ``observations`` holds the ``content`` columns and the observation time
     ``seen``.  With ``available_now`` the query processes everything that
-    has landed and stops; otherwise it polls every minute.  Returns the
-    running :class:`StreamingQuery`.
+    has landed and stops; otherwise it polls every minute.  ``buckets`` is
+    the history's and must not change between runs.  Returns the running :class:`StreamingQuery`.
     """
-    writer = (history_of(observations, content, seen).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_epoch(out_path)))
+    writer = (observations.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_merge_into(out_path, content, seen, buckets)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_history_stream(spark: SparkSession, out_path: str, content: Sequence[str]) -> DataFrame:
-    """The history written by a stream: every epoch's rows merged per content."""
-    epochs = spark.read.parquet(out_path)
-    return epochs.groupBy(*content).agg(F.min(FIRST).alias(FIRST), F.max(LAST).alias(LAST))
+    """The history kept by a stream, one row per content."""
+    return read_stored_history(spark, out_path, content)
 
 
 def span_observations(rows: DataFrame, content: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from billtrail.operators import quality
 from billtrail.operators.history import compact_history, merge_history, reconcile_snapshot, stamp_observations
 from billtrail.operators.spine import id_spine
 from billtrail.plans import ingest
+from billtrail.sinks import history_store
+from billtrail.sinks.history_store import merge_batch, read_stored_history
 from billtrail.sources.tables import read_table
 
 SCHEMA = ("bill_id string, leg_id string, description string, "
@@ -61,18 +64,48 @@ def test_scoped_merge_equals_full_merge_on_a_compacted_history(spark, a, b):
     assert rows_of(merge_history(history, batch, scope="leg_id")) == rows_of(merge_history(history, batch))
 
 
-def test_ingest_writes_sessions_apart_and_reads_them_back(spark, small_dir, tmp_path):
+def test_a_second_ingest_rewrites_only_the_buckets_it_touches(spark, small_dir, tmp_path):
     docs = read_table(spark, small_dir, "bill_xml")
-    existing = compact_history(read_table(spark, small_dir, "bill_actions"))
-    full = ingest.refresh_bill_histories(spark, docs, str(tmp_path / "full"), {"actions": existing}, budget=10 ** 6)
-    scoped = ingest.refresh_bill_histories(spark, docs, str(tmp_path / "scoped"), {"actions": existing},
-                                           budget=10 ** 6, existing_compacted=True)
-    got = ingest.read_history(spark, scoped["actions"], "actions")
-    assert rows_of(got) == rows_of(ingest.read_history(spark, full["actions"], "actions"))
-    assert dict(got.dtypes)["leg_id"] == "string"
-    assert any(p.name.startswith("leg_id=") for p in (tmp_path / "scoped" / "actions").iterdir())
-    committees = ingest.read_history(spark, scoped["committees"], "committees")
-    assert dict(committees.dtypes)["aye_votes"] == "bigint"
+    actions = {"actions": read_table(spark, small_dir, "bill_actions")}
+    kept = str(tmp_path / "histories")
+    full = ingest.refresh_bill_histories(spark, docs, str(tmp_path / "full"), actions, budget=10 ** 6)
+    one = docs.where("doc_url like '%/HB 1.xml'")
+    first = ingest.refresh_bill_histories(spark, docs.exceptAll(one), str(tmp_path / "a"), actions, budget=10 ** 6,
+                                          histories=kept)
+
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "histories" / "actions").rglob("*.parquet")}
+
+    before = files()
+    second = ingest.refresh_bill_histories(spark, one, str(tmp_path / "b"), budget=10 ** 6, histories=kept)
+    assert first["actions"] == second["actions"]
+    changed = {path.parent for path in before.keys() ^ files().keys()}
+    assert changed and len(changed) <= one.select("leg_id").distinct().count() < len({p.parent for p in before})
+    for name in ("actions", "committees", "bills"):
+        assert rows_of(ingest.read_history(spark, second[name], name)) == rows_of(
+            ingest.read_history(spark, full[name], name))
+    assert dict(ingest.read_history(spark, second["committees"], "committees").dtypes)["aye_votes"] == "bigint"
+
+
+def test_a_merge_is_picked_up_after_a_stop(spark, tmp_path, monkeypatch):
+    t = [BASE + dt.timedelta(days=d) for d in range(3)]
+    path = str(tmp_path / "history")
+    rows = [[(bill, leg, text, at, at) for bill, leg, text in
+             [("HB1", "89R", "A"), ("HB2", "891", None), ("HB3", "", "x"), (None, None, "y")]] for at in t]
+    merge_batch(spark.createDataFrame(rows[0], SCHEMA), path, "one")
+    batch = spark.createDataFrame(rows[1], SCHEMA)
+
+    def stops(placed, to):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as stopped, pytest.raises(OSError):
+        stopped.setattr(history_store, "_replace_buckets", stops)
+        merge_batch(batch, path, "two")
+    for _ in range(2):
+        merge_batch(batch, path, "two")
+    merge_batch(spark.createDataFrame(rows[2], SCHEMA).limit(0), path, "none")
+    stored = read_stored_history(spark, path, ["bill_id", "leg_id", "description"])
+    assert rows_of(stored) == rows_of(compact_history(spark.createDataFrame(rows[0] + rows[1], SCHEMA)))
 
 
 ids = st.tuples(st.sampled_from(["HB", "SB", "hb", "HJR"]), st.integers(0, 40), st.sampled_from(["89R", "891"]))

@@ -91,7 +91,7 @@ def test_ingest_run_audits_every_table(spark, small_dir, tmp_path):
     assert set(audit) == {"rejects", *ingest.HISTORIES}
     for name in ingest.HISTORIES:
         assert audit[name]["rows"] == spark.read.parquet(paths[name]).count()
-        assert audit[name]["write_disposition"] == "replace"
+        assert audit[name]["write_disposition"] == "merge"
     assert audit["rejects"]["rows"] == spark.read.parquet(paths["rejects"]).agg({"n_copies": "sum"}).first()[0]
 
 

@@ -49,10 +49,9 @@ def test_stream_restart_matches_batch(spark):
     got = {(r["bill_id"], r["author"]): (r["first_seen_at"], r["last_seen_at"]) for r in streamed.collect()}
     assert got[("HB1", "Ash")] == (dt.datetime(2025, 1, 1, 2), dt.datetime(2025, 1, 3, 2))
     assert ("HB4", "x") not in got
-    # The second batch wrote only the keys it changed, not the whole history again.
-    epochs = spark.read.parquet(out)
-    per_epoch = {r["epoch"]: r["count"] for r in epochs.groupBy("epoch").count().collect()}
-    assert len(per_epoch) == 2 and per_epoch[max(per_epoch)] < streamed.count()
+    # Each key stands once in the stored history.
+    stored = spark.read.parquet(out)
+    assert stored.count() == stored.select(*author_history.KEY).distinct().count()
 
 
 def author_observations_batch(spark, rows):
