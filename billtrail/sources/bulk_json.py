@@ -7,6 +7,8 @@ schema; nested lists become rows with ``explode``/``inline``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,15 +25,18 @@ ROLL_CALL_DOC = _struct(("roll_call", _struct(
     ("votes", T.ArrayType(_struct(("people_id", L), ("vote_id", L), ("vote_text", S)))))))
 
 
-def read_roll_calls(docs: DataFrame) -> DataFrame:
-    """One row per member vote, with the roll call's bill, date and description."""
+def read_roll_calls(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per member vote, with the roll call's bill, date and description.
+
+    ``keep`` names columns of ``docs`` to carry along, here and in the other readers.
+    """
     rc = F.from_json(F.col("content"), ROLL_CALL_DOC)["roll_call"]
-    calls = docs.select(rc.alias("rc"))
-    return (calls.select(F.col("rc.roll_call_id").alias("roll_call_id"),
+    calls = docs.select(*keep, rc.alias("rc"))
+    return (calls.select(*keep, F.col("rc.roll_call_id").alias("roll_call_id"),
                          F.col("rc.bill_id").alias("legiscan_bill_id"),
                          F.col("rc.date").alias("date"), F.col("rc.desc").alias("desc"),
                          F.explode("rc.votes").alias("v"))
-            .select("roll_call_id", "legiscan_bill_id", "date", "desc",
+            .select(*keep, "roll_call_id", "legiscan_bill_id", "date", "desc",
                     F.col("v.people_id").alias("legiscan_people_id"),
                     F.col("v.vote_id").alias("vote_id"), F.col("v.vote_text").alias("vote_text")))
 
@@ -48,16 +53,16 @@ BULK_BILL_COLUMNS = ["legiscan_bill_id", "change_hash", "session_id", "session_t
                      "current_body", "title", "description", "committee_id", "committee_name"]
 
 
-def read_bulk_bills(docs: DataFrame) -> DataFrame:
+def read_bulk_bills(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flat bill rows; the committee fields are NULL when ``committee`` is empty or missing.
 
     An empty list where an object is expected parses as a NULL struct, so the
     row is kept.
     """
     b = F.from_json(F.col("content"), BILL_DOC)["bill"]
-    parsed = docs.select(b.alias("b"))
+    parsed = docs.select(*keep, b.alias("b"))
     return parsed.select(
-        F.col("b.bill_id").alias("legiscan_bill_id"), F.col("b.change_hash").alias("change_hash"),
+        *keep, F.col("b.bill_id").alias("legiscan_bill_id"), F.col("b.change_hash").alias("change_hash"),
         *[F.col(f"b.session.{c}").alias(c) for c in ("session_id", "session_tag", "session_title", "session_name")],
         *[F.col(f"b.{c}").alias(c) for c in ("url", "status", "status_date", "bill_number", "bill_type",
                                                "body", "current_body", "title", "description")],
@@ -75,23 +80,23 @@ PEOPLE_DOC = _struct(("person", PERSON), ("status", S),
                      ("sessionpeople", _struct(("people", T.ArrayType(LISTED_PERSON)))))
 
 
-def read_people(docs: DataFrame) -> DataFrame:
+def read_people(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """People rows from single-person documents and session people lists.
 
-    A list entry has no nickname.  One row per ``people_id``, preferring the
-    single-person form, then the smallest row.
+    A list entry has no nickname.  One row per ``people_id`` (and ``keep``),
+    preferring the single-person form, then the smallest row.
     """
-    parsed = docs.select(F.from_json(F.col("content"), PEOPLE_DOC).alias("d"))
+    parsed = docs.select(*keep, F.from_json(F.col("content"), PEOPLE_DOC).alias("d"))
     names = [n for n, _ in PERSON_FIELDS]
     single = (parsed.where(F.col("d.person").isNotNull())
-              .select(F.lit(0).alias("_form"), *[F.col(f"d.person.{n}").alias(n) for n in names]))
-    listed = (parsed.select(F.explode("d.sessionpeople.people").alias("p"))
-              .select(F.lit(1).alias("_form"),
+              .select(*keep, F.lit(0).alias("_form"), *[F.col(f"d.person.{n}").alias(n) for n in names]))
+    listed = (parsed.select(*keep, F.explode("d.sessionpeople.people").alias("p"))
+              .select(*keep, F.lit(1).alias("_form"),
                       *[(F.col(f"p.{n}") if n != "nickname" else F.lit(None).cast("string")).alias(n)
                         for n in names]))
     both = single.unionByName(listed).where(F.col("people_id").isNotNull())
-    best = both.groupBy("people_id").agg(F.min(F.struct("_form", *[n for n in names if n != "people_id"])).alias("r"))
-    return best.select("people_id", *[F.col(f"r.{n}").alias(n) for n in names if n != "people_id"])
+    best = both.groupBy(*keep, "people_id").agg(F.min(F.struct("_form", *[n for n in names if n != "people_id"])).alias("r"))
+    return best.select(*keep, "people_id", *[F.col(f"r.{n}").alias(n) for n in names if n != "people_id"])
 
 
 # Child lists of a bulk bill document, each a list of objects.

@@ -12,12 +12,14 @@ import io
 import zipfile
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ARCHIVE_MEMBERS = T.StructType([T.StructField(n, T.StringType()) for n in ("archive", "member", "kind", "content")])
+MEMBER_NAMES = ["archive", "member", "kind", "content"]
+ARCHIVE_MEMBERS = T.StructType([T.StructField(n, T.StringType()) for n in MEMBER_NAMES])
+BATCH_BYTES = 4 << 20  # unpacked text passed on at once, or one member if that is longer
 
 # Folders of a bulk-data archive and the kind of document each holds.
 ARCHIVE_KINDS = [("/bill/", "bill"), ("/people/", "people"), ("/vote/", "vote")]
@@ -30,32 +32,76 @@ def _kind(member: str) -> str | None:
     return None
 
 
-def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Unzip each archive of a batch into its text members."""
+class Base64File(io.RawIOBase):
+    """The bytes behind a base64 text, decoded only where they are read."""
+
+    def __init__(self, text: str):
+        self.text, self.at = text, 0
+        self.size = len(text) // 4 * 3 - text[-2:].count("=")
+
+    def seekable(self) -> bool:
+        return True
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.at
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self.at = max(0, offset + {io.SEEK_SET: 0, io.SEEK_CUR: self.at, io.SEEK_END: self.size}[whence])
+        return self.at
+
+    def readinto(self, buffer) -> int:
+        end = min(self.at + len(buffer), self.size)
+        if end <= self.at:
+            return 0
+        first = self.at // 3
+        part = base64.b64decode(self.text[4 * first:4 * -(-end // 3)])[self.at - 3 * first:end - 3 * first]
+        buffer[:len(part)] = part
+        self.at = end
+        return len(part)
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unzip archives member by member, passing them on in batches of bounded size."""
+    rows, size = [], 0
     for batch in batches:
-        rows = []
-        for name, data, encoded in zip(batch["archive"], batch["data"], batch["base64"]):
-            raw = base64.b64decode(data) if encoded else bytes(data)
-            with zipfile.ZipFile(io.BytesIO(raw)) as archive:
+        for name, value, only in zip(*batch.columns):
+            if pa.types.is_binary(value.type):
+                source = pa.BufferReader(value.as_buffer())
+            else:
+                source = Base64File(value.as_py())
+            with zipfile.ZipFile(source) as archive:
                 for member in archive.namelist():
-                    if member.endswith("/"):
+                    if member.endswith("/") or (only.is_valid and not member.endswith(only.as_py())):
                         continue
-                    rows.append((name, member, _kind(member), archive.read(member).decode("utf-8", "replace")))
-        yield pd.DataFrame(rows, columns=list(ARCHIVE_MEMBERS.fieldNames()))
+                    content = archive.read(member)
+                    rows.append((name.as_py(), member, _kind(member), content.decode("utf-8", "replace")))
+                    size += len(content)
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], MEMBER_NAMES)
+                        rows, size = [], 0
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], MEMBER_NAMES)
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
+def read_archives(archives: DataFrame, only: str | None = None) -> DataFrame:
     """Expand ZIP archives into one row per member: ``(archive, member, kind, content)``.
 
     ``archives`` holds ``archive`` (a name) and ``data``, either the raw
-    bytes (binary) or the base64 text of the archive.  ``kind`` is ``bill``,
-    ``people`` or ``vote`` by the member's folder, else NULL.  Archives are
-    spread over tasks first, so each task unzips its own share.
+    bytes (binary) or the base64 text of the archive; rows without data are
+    left out.  ``kind`` is ``bill``, ``people`` or ``vote`` by the member's
+    folder, else NULL.  With ``only``, just the members whose path ends so
+    are unpacked.
+
+    Archives are spread over tasks first.  Members are unpacked one at a time
+    and passed on in batches of a few megabytes, so beside the packed archive
+    a task holds no more than its largest member.
     """
-    is_text = isinstance(archives.schema["data"].dataType, T.StringType)
-    prepared = archives.select("archive", "data", F.lit(is_text).alias("base64"))
+    prepared = archives.where("data is not null").select("archive", "data", F.lit(only).cast("string").alias("only"))
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    return prepared.repartition(cores).mapInPandas(_expand, ARCHIVE_MEMBERS)
+    return prepared.repartition(cores).mapInArrow(_members, ARCHIVE_MEMBERS)
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
