@@ -192,6 +192,7 @@ def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
                 ids.append(model.encode(plain))
                 restored.append(model.decode(ids[-1]) == plain)
             yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
+        model.encoder.forget()
 
     return (documents.select("doc_id", "source", "lang", both("text").alias("made"))
             .select("doc_id", "source", "lang", "made.ids", F.size("made.ids").alias("n_tokens"), "made.restored"))

@@ -41,6 +41,7 @@ MISS = 1e-4              # accepted probability of dropping a true pair per deci
 CELL_SETS = 2000         # sets and shingles in one cell, so that a task's memory is bounded
 CELL_SHINGLES = 4_000_000
 PIVOTS = 50
+BLOCK_BYTES = 1 << 18    # texts turned into sets at once; a longer text alone
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,7 +79,7 @@ def least_matches(batch: int = BATCH, total: int = BANDS * ROWS, similarity: flo
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    for low, high in blocks(texts):
+    for low, high in blocks(texts, BLOCK_BYTES):
         table = word_table(texts.slice(low, high - low), lower=True)
         for a, b in zip(table.first[:-1], table.first[1:]):
             yield shingles(table.hashes[a:b])
@@ -113,11 +114,14 @@ def _with_sets(texts: DataFrame) -> DataFrame:
     """Signature and set of each text as binary columns, in place of the text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(_sets(batch.column(2)))
-            signatures = [(signature(f) >> np.uint64(48)).astype(np.uint16).tobytes() for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(signatures, pa.binary()),
-                 pa.array([f.tobytes() for f in found], pa.binary())], ["node", "cluster", "signature", "shingles"])
+            for low, high in blocks(batch.column(2), BLOCK_BYTES):
+                part = batch.slice(low, high - low)
+                found = list(_sets(part.column(2)))
+                signatures = [(signature(f) >> np.uint64(48)).astype(np.uint16).tobytes() for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.array(signatures, pa.binary()),
+                     pa.array([f.tobytes() for f in found], pa.binary())],
+                    ["node", "cluster", "signature", "shingles"])
 
     return texts.select("node", "cluster", "text").mapInArrow(
         read, "node bigint, cluster bigint, signature binary, shingles binary")
@@ -175,12 +179,14 @@ def verified_links(members: DataFrame, cell_sets: int = CELL_SETS, pivots: int =
     ``members`` has ``node``, ``cluster``, ``signature`` and ``shingles``.
     """
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.length("shingles") / 8).alias("shingles"))
-    sizes = sizes.select("cluster", "n", F.greatest(
+    sizes = sizes.select("cluster", "n", F.col("shingles").alias("total"), F.greatest(
         F.ceil(F.col("n") / cell_sets), F.ceil(F.col("shingles") / CELL_SHINGLES), F.lit(1)).alias("cells"))
     home = F.pmod(F.xxhash64("node"), F.col("cells"))
     placed = members.join(sizes, "cluster").withColumn("home", home)
     everywhere = F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1)
-    pivot = F.pmod(F.xxhash64("node", F.lit(1)), F.greatest(F.floor(F.col("n") / pivots), F.lit(1))) == 0
+    # Pivots are few by number, and all of them together fill a quarter of a cell at most.
+    rare = F.greatest(F.floor(F.col("n") / pivots), F.ceil(4 * F.col("total") / CELL_SHINGLES), F.lit(1))
+    pivot = F.pmod(F.xxhash64("node", F.lit(1)), rare) == 0
     links = stored(_link(placed.select(
         "*", F.explode(F.when((F.col("cells") > 1) & pivot, everywhere).otherwise(F.array("home"))).alias("cell"),
         F.col("node").alias("label"), F.lit(True).alias("probe"))), "near-links")
@@ -190,13 +196,17 @@ def verified_links(members: DataFrame, cell_sets: int = CELL_SETS, pivots: int =
     # Large clusters again: all members outside the cluster's largest part
     # so far meet every cell, a bounded number of them at a time.
     large = placed.where("cells > 1")
-    labelled = stored(large.select("node", "cluster").join(components(links), "node", "left")
-                      .select("node", "cluster", F.coalesce("root", "node").alias("label")), "near-labels")
-    parts = labelled.groupBy("cluster", "label").count()
-    main = parts.groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
-                                        (F.sum("count") - F.max("count")).alias("apart"))
+    labelled = stored(large.select("node", "cluster", (F.length("shingles") / 8).alias("size"))
+                      .join(components(links), "node", "left")
+                      .select("node", "cluster", F.coalesce("root", "node").alias("label"), "size"), "near-labels")
+    parts = labelled.groupBy("cluster", "label").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
+    largest = F.struct("count", "label")
+    main = parts.groupBy("cluster").agg(F.max_by("label", largest).alias("main"),
+                                        (F.sum("count") - F.max("count")).alias("apart"),
+                                        (F.sum("size") - F.max_by("size", largest)).alias("apart_size"))
     again = (large.join(labelled, ["cluster", "node"]).join(main.where("apart > 0"), "cluster")
-             .withColumn("turns", F.ceil(F.col("apart") / cell_sets)))
+             .withColumn("turns", F.greatest(F.ceil(F.col("apart") / cell_sets),
+                                             F.ceil(F.col("apart_size") / CELL_SHINGLES))))
     turn = F.pmod(F.xxhash64("node", F.lit(2)), F.col("turns"))
     turns = F.sequence(F.lit(0).cast("bigint"), F.col("turns") - 1)
     columns = ["cluster", "node", "signature", "shingles", "label"]

@@ -33,7 +33,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from billtrail.llm.tokens import library_encoder, tokenizer_path
+from billtrail.llm.tokens import tokenizer_path, word_encoder
+from billtrail.llm.words import blocks
 from billtrail.session import local_path, new_output_dir
 
 # Stands for a missing doc_id in the files; such documents come first.
@@ -69,12 +70,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     spark = documents.sparkSession
     width = 2 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else 4
-    end = np.array([end_id], "<u4").tobytes()
     files, root = _files(folder)
     files.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         files, root = _files(folder)
         part = TaskContext.get().partitionId()
         mine = f"{root}/{uuid.uuid4().hex}"
@@ -82,11 +82,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         with files.open_output_stream(f"{mine}.tokens") as out:
             for batch in batches:
                 ids.append(batch.column(0).fill_null(NO_DOCUMENT).to_numpy(zero_copy_only=False))
-                for text in batch.column(1):
-                    tokens = np.frombuffer(encoder.text(text.as_py() or "") + end, "<u4")
-                    lengths.append(len(tokens))
-                    out.write(tokens.astype(f"<u{width}").tobytes())
-        offsets = np.cumsum([0, *lengths], dtype="<i8")
+                for low, high in blocks(batch.column(1)):
+                    tokens, counts = encoder.texts(batch.column(1).slice(low, high - low).to_pylist())
+                    out.write(np.insert(tokens, np.cumsum(counts), end_id).astype(f"<u{width}").tobytes())
+                    lengths.append(counts + 1)
+        lengths = np.concatenate([np.zeros(1, np.int64), *lengths])
+        offsets = np.cumsum(lengths, dtype="<i8")
         for kind, numbers in (("offsets", offsets),
                               ("documents", np.concatenate([np.zeros(0, "<i8"), *ids]).astype("<i8"))):
             with files.open_output_stream(f"{mine}.{kind}") as out:
@@ -94,7 +95,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         for kind in ("tokens", "offsets", "documents"):
             files.move(f"{mine}.{kind}", f"{root}/part-{part:06d}.{kind}")
         yield pa.RecordBatch.from_pydict(
-            {"part": [part], "n_documents": [len(lengths)], "n_tokens": [int(offsets[-1])]},
+            {"part": [part], "n_documents": [len(offsets) - 1], "n_tokens": [int(offsets[-1])]},
             pa.schema([("part", pa.int64()), ("n_documents", pa.int64()), ("n_tokens", pa.int64())]))
 
     counts = sorted((documents.selectExpr("cast(doc_id as bigint) doc_id", "text")

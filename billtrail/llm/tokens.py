@@ -72,6 +72,11 @@ class Encoder:
             raise LookFurther
         return self._stretch(" " + stretch)
 
+    def forget(self) -> None:
+        """Empty all memories, so that an idle worker process holds little."""
+        for memory in (self.pieces, self.starts, self.stretches):
+            memory.clear()
+
     def text(self, text: str) -> bytes:
         """Ids of a whole text."""
         first, *rest = text.split(" ")
@@ -100,3 +105,83 @@ def library_encoder(path: str) -> Encoder:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     return Encoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
+
+
+# White space after a space, or a space at the end: there the splitting rule looks beyond the space.
+UNEVEN = regex.compile(r" \s| \Z")
+
+
+class WordEncoder:
+    """Encodes many texts at once from the ids of their words.
+
+    A word is what follows a space, with that space; a text's first word has
+    none.  All words that are new to the worker process are encoded in one
+    call.  Texts that can't be cut at each of their spaces, or hold special
+    tokens, count as one first word.
+    """
+
+    def __init__(self, tokenizer, most: int = 8_000_000):
+        """``most`` bounds the characters of the words that are remembered."""
+        self.tokenizer, self.most = tokenizer, most
+        # A byte-level token is written with one letter for each of its bytes.
+        self.lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.first: dict[str, int] = {}
+        self.after: dict[str, int] = {}
+        self.ids, self.cuts, self.held = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    def _add(self, known: dict[str, int], words: list[str], ids: list[np.ndarray], ends: np.ndarray) -> None:
+        known.update(zip(words, range(len(self.cuts) - 1, len(self.cuts) - 1 + len(words))))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.cuts = np.concatenate([self.cuts, self.cuts[-1] + ends])
+
+    def _learn(self, first: set[str], after: set[str]) -> None:
+        new_first, new_after = first.difference(self.first), after.difference(self.after)
+        if self.held + sum(map(len, new_first)) + sum(map(len, new_after)) > self.most:
+            self._forget()
+            new_first, new_after = first, after
+        self.held += sum(map(len, new_first)) + sum(map(len, new_after))
+        if new_first:
+            ids = [self._encode(word) for word in new_first]
+            self._add(self.first, list(new_first), ids, np.cumsum([len(i) for i in ids]))
+        new = list(new_after)
+        for low in range(0, len(new), 20_000):
+            part = new[low:low + 20_000]
+            ids = self._encode(" " + " ".join(part))
+            ends = np.cumsum([1 + len(word.encode()) for word in part])
+            self._add(self.after, part, [ids], np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right"))
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and how many each text has; a null text has none."""
+        split = [(text or "").split(" ") if text and not UNEVEN.search(text) and not self.special.search(text)
+                 else [text or ""] for text in texts]
+        first, rest = [words[0] for words in split], [words[1:] for words in split]
+        self._learn(set(first), set().union(*rest))
+        number, numbers = self.after.__getitem__, []
+        for word, words in zip(first, rest):
+            numbers.append(self.first[word])
+            numbers.extend(map(number, words))
+        numbers = np.array(numbers, np.int64)
+        low, counts = self.cuts[numbers], self.cuts[numbers + 1] - self.cuts[numbers]
+        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        starts = np.cumsum([0, *map(len, split)])[:-1]
+        return self.ids[places], np.add.reduceat(counts, starts) if len(texts) else counts
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """Encoder of whole batches with the tokenizer file at ``path``, without added special tokens."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordEncoder(tokenizer)
