@@ -10,6 +10,9 @@ written result read back.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -482,6 +485,13 @@ def hearing_digest(spark, tables_dir):
     return cta.hearing_digest(call_to_action(spark, tables_dir))
 
 
+def publish_weekly_calendar(spark, tables_dir, leg_id: str = "89R", now: str = "2025-04-07 15:00:00"):
+    """The coming week's highlighted hearings, one worksheet per day and an index, written and read back."""
+    paths = worksheets.publish_weekly_calendar(call_to_action(spark, tables_dir), new_output_dir(spark, "calendar"),
+                                               leg_id, dt.datetime.fromisoformat(now))
+    return reduce(DataFrame.unionByName, [worksheets.read_cells(spark, name, path) for name, path in paths.items()])
+
+
 def publish_worksheets(spark, tables_dir, leg_id: str = "89R"):
     """All worksheets of one session, written as text with a header and read back.
 

@@ -217,24 +217,25 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
     Inside ``div.bill-status`` each ``stage-box`` div holds the stage label,
     title and (optionally) date on separate lines (a blank line is NULL);
     its class ends in the
-    box's state.  The image that follows a box is named ``pass`` or
-    ``fail``, which gives ``after_status`` (NULL without an image).  The
-    detail text of a stage comes from the ``div.stageText`` that follows the
-    ``div.stageLabel`` with the same label (NULL when there is none).
+    box's state.  The image that follows a box, in a ``div`` of its own or
+    not, is named ``pass`` or ``fail``, which gives ``after_status`` (NULL
+    without an image).  The detail text of a stage comes from the
+    ``div.stageText`` that follows the first ``div.stageLabel`` with the same
+    label (NULL when there is none).
     Returns ``(…labels, stage, stage_title, stage_date, div_class,
     after_status, stage_text)``, one row per box.
     """
     labels = _labels(pages)
     box_pattern = (r"(?is)<div\b(?=[^>]*class\s*=\s*\"[^\"]*stage-box)[^>]*>.*?</div\s*>"
-                   r"(?:\s*<img\b[^>]*>)?")
+                   r"(?:\s*(?:<div\b[^>]*>\s*)?<img\b[^>]*>)?")
     details = F.regexp_extract_all(
         F.col("content"),
         F.lit(r"(?is)<div\b[^>]*class\s*=\s*\"stageLabel\"[^>]*>(.*?)</div\s*>\s*"
               r"<div\b[^>]*class\s*=\s*\"stageText\"[^>]*>.*?</div\s*>"), 0)
-    detail_map = F.map_from_entries(F.transform(details, lambda d: F.struct(
-        html_text(F.regexp_extract(d, r"(?is)^<div[^>]*>(.*?)</div", 1)).alias("k"),
-        html_text(F.regexp_extract(d, r"(?is)stageText\"[^>]*>(.*?)</div\s*>$", 1)).alias("v"))))
-    boxes = pages.select(*labels, detail_map.alias("details"),
+    texts = F.transform(details, lambda d: F.named_struct(
+        F.lit("label"), html_text(F.regexp_extract(d, r"(?is)^<div[^>]*>(.*?)</div", 1)),
+        F.lit("text"), html_text(F.regexp_extract(d, r"(?is)stageText\"[^>]*>(.*?)</div\s*>$", 1))))
+    boxes = pages.select(*labels, texts.alias("details"),
                          F.explode(F.regexp_extract_all(F.col("content"), F.lit(box_pattern), 0)).alias("box"))
     inner = F.regexp_extract(F.col("box"), r"(?is)^<div[^>]*>(.*?)</div\s*>", 1)
     lines = F.transform(F.split(inner, r"(?i)<br\s*/?>", -1), html_text)
@@ -245,7 +246,7 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
         *labels, stage.alias("stage"), F.nullif(F.get(lines, 1), F.lit("")).alias("stage_title"),
         F.nullif(F.get(lines, 2), F.lit("")).alias("stage_date"),
         attribute("box", "class").alias("div_class"), F.nullif(stem, F.lit("")).alias("after_status"),
-        F.element_at(F.col("details"), stage).alias("stage_text"))
+        F.get(F.filter("details", lambda d: d["label"] == stage), 0)["text"].alias("stage_text"))
 
 
 VIDEO_COLUMNS = ["date", "time", "program", "video_link", "chamber", "leg_id"]

@@ -156,3 +156,12 @@ def test_offices(spark):
     rows = pg.read_house_offices(_pages(spark, ("u", house, "HD-12"), labels="District string")).collect()
     assert [tuple(r) for r in rows] == [("HD-12", 1, "Capitol", "Room E2.1", "(512) 555-0102"),
                                         ("HD-12", 3, "District", "2 Oak Ln", None)]
+
+
+def test_stage_images_in_their_own_div_and_repeated_labels(spark):
+    page = (STAGES.replace('<img src="/images/pass.png">', '\n<div class="status-image"> <img src="/images/pass.png"></div>')
+            + '<div class="stageLabel">Stage 1</div><div class="stageText">Again</div>')
+    pages = _pages(spark, ("u", page, "HB1", "89R"), labels="bill_id string, leg_id string")
+    rows = pg.read_stage_pages(pages).select("stage", "after_status", "stage_text")
+    assert [tuple(r) for r in rows.collect()] == [
+        ("Stage 1", "pass", "Filed on 03/21/2025"), ("Stage 2", "fail", None), ("Stage 3", None, "Not reached")]

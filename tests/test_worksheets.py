@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from billtrail import jobs
-from billtrail.plans.worksheets import WORKSHEETS, publish_worksheets, read_worksheet
+from billtrail.plans.call_to_action import REPORT_COLUMNS
+from billtrail.plans.worksheets import (WORKSHEETS, publish_weekly_calendar, publish_worksheets, read_cells,
+                                        read_worksheet)
 from billtrail.sources.sheets import read_curated_sheet
 
 
@@ -33,3 +37,32 @@ def test_worksheets_of_a_session(spark, small_dir):
     report = jobs.tracker(spark, small_dir).where("leg_id = '89R'")
     assert counts.get("All House Bills", 0) == report.where("bill_id LIKE 'HB%'").count() > 0
     assert counts.get("Committee Meetings For Tagging", 0) == jobs.meetings_without_bills(spark, small_dir).count()
+
+
+def test_weekly_calendar_has_a_sheet_for_each_day_and_an_index(spark, tmp_path):
+    """Made-up report rows: two on the second day, in the report's order, and rows that don't belong there."""
+    now = dt.datetime(2025, 4, 7, 15)
+
+    def row(leg_id, hours, position, bill):
+        values = dict(leg_id=leg_id, meeting_datetime=f"{now + dt.timedelta(hours=hours):%m/%d/%Y %I:%M %p}",
+                      Position=position, bill_id=bill)
+        return tuple(values.get(name) for name in REPORT_COLUMNS)
+
+    schema = ", ".join(f"`{c}` string" for c in REPORT_COLUMNS)
+    report = spark.createDataFrame([row("89R", 20, "For", "HB9"), row("89R", 12, "", "HB10"), row("89R", 13, None, "HB3"),
+                                    row("891", 13, "For", "HB4"), row("89R", 24 * 7, "For", "HB5")], schema).coalesce(1)
+    paths = publish_weekly_calendar(report, str(tmp_path / "week"), "89R", now)
+    sheets = {name: [r.cells for r in read_cells(spark, name, path).collect()] for name, path in paths.items()}
+    assert list(sheets)[0] == "Monday (04/07/2025)" and len(sheets) == 8
+    at = REPORT_COLUMNS.index("bill_id") - 1
+    assert [cells[at] for cells in sheets["Tuesday (04/08/2025)"]] == ["HB9", "HB10"]
+    assert all(rows == [["—-"] * 14] for name, rows in sheets.items() if name not in ("Info", "Tuesday (04/08/2025)"))
+    lines = [line for line, in sheets["Info"]]
+    assert lines[:2] == ["Monday (04/07/2025) - No highlighted bills being discussed", "Tuesday (04/08/2025)"]
+    assert lines[-1] == "Last Updated: April 07, 2025 10:00 AM" and len(lines) == 8
+
+
+def test_weekly_calendar_of_a_session(spark, small_dir):
+    rows = jobs.publish_weekly_calendar(spark, small_dir)
+    assert rows.columns == ["worksheet", "cells"]
+    assert rows.select("worksheet").distinct().count() == 8
