@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtrail.llm.tables import release_memory
 from billtrail.llm.tokens import PIECES, Encoder, tokenizer_path
 
 NO_PAIR = 1 << 40
@@ -184,6 +185,7 @@ def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
 
     @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()  # of other functions' tasks in this process
         model = byte_pairs(path)
         for texts in batches:
             ids, restored = [], []
@@ -193,6 +195,7 @@ def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
                 restored.append(model.decode(ids[-1]) == plain)
             yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
         model.encoder.forget()
+        release_memory()
 
     return (documents.select("doc_id", "source", "lang", both("text").alias("made"))
             .select("doc_id", "source", "lang", "made.ids", F.size("made.ids").alias("n_tokens"), "made.restored"))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtrail.llm.components import components
-from billtrail.llm.tables import matching_rows, stored, unique_documents, without_rows
+from billtrail.llm.tables import matching_rows, release_memory, stored, unique_documents, without_rows
 from billtrail.llm.words import blocks, mix, window_hashes, word_table
 
 SHINGLE = 5
@@ -105,6 +105,7 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0].copy()), pa.array(keys[:, 1].copy()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
                 ["doc_id", "n_shingles", "key", "key2", "bands"])
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, key bigint, key2 bigint, bands array<bigint>")
@@ -122,6 +123,7 @@ def _with_sets(texts: DataFrame) -> DataFrame:
                     [part.column(0), part.column(1), pa.array(signatures, pa.binary()),
                      pa.array([f.tobytes() for f in found], pa.binary())],
                     ["node", "cluster", "signature", "shingles"])
+        release_memory()
 
     return texts.select("node", "cluster", "text").mapInArrow(
         read, "node bigint, cluster bigint, signature binary, shingles binary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,14 @@ from billtrail.session import new_output_dir
 FILTER_BITS = 1 << 25
 
 
+def release_memory() -> None:
+    """Give memory that this worker process has freed back to the system, as the process may idle for long."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, for results that several plans use."""
     path = new_output_dir(df.sparkSession, label)
