@@ -80,3 +80,8 @@ DEFAULT_BASE_URL = "https://capitol.example/BillLookup/"
 def bill_page_link(base_url: str, page: str, leg_id: Column | str, bill_id: Column | str) -> Column:
     """``<base_url><page>?LegSess=<leg_id>&Bill=<bill_id>``."""
     return F.concat(F.lit(f"{base_url}{page}?LegSess="), _c(leg_id), F.lit("&Bill="), _c(bill_id))
+
+
+def plain_text(col: Column | str) -> Column:
+    """Text trimmed, with each stretch of white space as one space; blank text is NULL."""
+    return F.nullif(F.trim(F.regexp_replace(_c(col), r"\s+", " ")), F.lit(""))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billtrail.functions.dates import meeting_datetime
-from billtrail.functions.ids import strip_spaces
-from billtrail.operators.history import latest_snapshot
+from billtrail.functions.ids import agenda_session_code, strip_spaces
+from billtrail.functions.names import plain_text
 
 MEETING_FEEDS = ["meetings_house", "meetings_senate"]
 NO_MEETINGS = "No committee meetings scheduled."
@@ -49,9 +49,59 @@ def upcoming_meetings(items: DataFrame, notices: DataFrame | None = None,
     return out.join(notice, "meeting_url", "inner").select(*UPCOMING_COLUMNS)
 
 
+def newest_poll(rows: DataFrame, at: str = "seen_at") -> DataFrame:
+    """The rows of the newest minute in column ``at``.
+
+    That minute is looked up first and then stands as a constant in the
+    filter, so a scan of a stored table skips the files of earlier polls.
+    """
+    newest = rows.agg(F.date_format(F.max(at), "yyyy-MM-dd HH:mm:00").alias("minute")).first()["minute"]
+    return rows.where(F.col(at) >= F.lit(newest).cast("timestamp_ntz"))
+
+
 def current_upcoming_meetings(log: DataFrame) -> DataFrame:
     """The meetings of the latest poll of the upcoming-meetings log."""
-    return latest_snapshot(log, [], ts="seen_at")
+    return newest_poll(log)
+
+
+def announced_meetings(items: DataFrame, notices: DataFrame) -> DataFrame:
+    """Every poll's announced meetings, each with the bills on its own hearing notice.
+
+    ``items`` are feed items; ``notices`` are hearing notices that were landed
+    with the ``guid`` of the item that led to them.  The notice gives
+    committee, place and chair; the item gives date, time and link.  The date
+    is ``M/D/YYYY`` text and the time the clock that the time text begins
+    with; anything else is NULL, as is blank text.  Returns
+    :data:`UPCOMING_COLUMNS`, then ``items`` and ``sessions`` as
+    :func:`~billtrail.sources.pages.read_hearing_notices` gives them.
+    """
+    own = notices.select("guid", "committee", F.col("place").alias("location"), "chair", "items", "sessions")
+    rows = items.where(F.col("feed").startswith("meetings_") & (F.trim("title") != NO_MEETINGS)).join(
+        own.dropDuplicates(["guid"]), "guid")
+    date = F.regexp_extract(plain_text("title"), r"- (\d{1,2}/\d{1,2}/\d{4})$", 1)
+    clock = F.regexp_extract(plain_text("description"), r"^Time: (\d{1,2}:\d{2} [AP]M)", 1)
+    return rows.select(
+        plain_text("committee").alias("committee"),
+        F.when(F.col("feed") == "meetings_senate", "Senate").otherwise("House").alias("chamber"),
+        F.nullif(date, F.lit("")).alias("date"), F.nullif(clock, F.lit("")).alias("time"),
+        plain_text("location").alias("location"), plain_text("chair").alias("chair"),
+        plain_text("link").alias("meeting_url"), "seen_at", "items", "sessions")
+
+
+def announced_bills(meetings: DataFrame) -> DataFrame:
+    """The bills on the agendas of :func:`announced_meetings`, one row per poll, meeting and listed bill.
+
+    ``leg_id`` is the bill's full session code; ``meeting_datetime`` is NULL
+    unless both date and time are known.  Repeated rows are removed.
+    """
+    listed = meetings.select("*", F.explode(F.arrays_zip("items", "sessions")).alias("listed"))
+    bill = F.col("listed")["items"]
+    return listed.select(
+        strip_spaces(plain_text(bill["bill_id"])).alias("bill_id"),
+        agenda_session_code(F.col("listed")["sessions"]).alias("leg_id"), "committee", "chamber",
+        meeting_datetime("date", F.col("time")).alias("meeting_datetime"), "meeting_url",
+        *[plain_text(bill[name]).alias(name) for name in ("link", "author", "description", "status")],
+        "seen_at").distinct()
 
 
 def upcoming_agenda_log(log: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ label columns, such as ``chamber`` or ``leg_id``, which are carried
 through) and returns typed rows.  Pages are read with Spark's own regular
 expression functions, one page per row, so reading runs inside the JVM on
 every executor and a large landing spreads over the cluster like any other
-table.  The structures read here are flat (a table's rows and cells, a list
+table.  Most structures read here are flat (a table's rows and cells, a list
 of anchors, labelled paragraphs); the patterns match an element's start
-tag with its attributes in any order.
+tag with its attributes in any order.  Where tables lie in one another,
+:func:`nth_table` matches them by depth.
 
 Text is taken from the markup by dropping tags, decoding the common
 entities and turning non-breaking spaces into spaces.
@@ -84,6 +85,36 @@ def _rows_of_first_table(content: Column, table_pattern: str = "") -> Column:
     return elements(F.coalesce(table, F.lit("")), "tr")
 
 
+def nth_table(content: Column | str, index: int) -> Column:
+    """Inner markup of the page's table number ``index`` (from 0), counted by start tags, nested ones too.
+
+    The table ends at the end tag of its own depth, or with the page if that
+    is missing.  Tables inside it become plain text of the cell they lie in:
+    their row and cell tags are replaced by spaces.  NULL when the page has
+    fewer tables.
+    """
+    content = _c(content)
+    pattern = r"(?is)<table\b[^>]*>|</table\s*>"
+    tags = F.regexp_extract_all(content, F.lit(pattern), 0)
+    between = F.split(content, pattern, -1)
+    starts = F.filter(F.sequence(F.lit(0), F.size(tags) - 1), lambda i: ~F.get(tags, i).startswith("</"))
+    start = F.when(F.size(tags) > 0, F.get(starts, F.lit(index)))
+
+    def step(table: Column, i: Column) -> Column:
+        closes = F.get(tags, i).startswith("</")
+        # -1 once the table has ended.
+        depth = (F.when(table["depth"] < 0, -1).when(closes & (table["depth"] == 1), -1)
+                 .when(closes, table["depth"] - 1).otherwise(table["depth"] + 1))
+        markup = F.get(between, i + 1)
+        as_text = F.regexp_replace(markup, r"(?i)</?(?:t[rdh]|thead|tbody|tfoot|caption)\b[^>]*>", " ")
+        return F.struct(depth.cast("int").alias("depth"), F.concat(
+            table["text"], F.when(depth < 0, "").when(depth == 1, markup).otherwise(F.concat(F.lit(" "), as_text)))
+            .alias("text"))
+
+    return F.aggregate(F.sequence(start, F.size(tags) - 1),
+                       F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), step, lambda table: table["text"])
+
+
 def _cells(row: Column) -> Column:
     """Inner markup of each ``td`` or ``th`` cell of a row, in order."""
     return F.regexp_extract_all(row, F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"), 1)
@@ -155,6 +186,13 @@ def _anchor_rows(markup: Column, url: Column, status: str) -> Column:
         F.lit(status).alias("status")))
 
 
+def _session_digits(anchor: Column) -> Column:
+    """The session of a bill's anchor with only its digits kept: ``89R`` gives ``89`` (NULL without one)."""
+    of_link = F.regexp_extract(attribute(anchor, "href"), r"[?&]LegSess=([^&#]*)", 1)
+    digits = F.regexp_replace(F.coalesce(attribute(anchor, "data-session"), of_link), r"[^0-9]", "")
+    return F.nullif(digits, F.lit(""))
+
+
 def _labelled_line(lines: Column, label: str) -> Column:
     """The text after ``label`` on the first paragraph line that starts with it."""
     hit = F.get(F.filter(lines, lambda x: x.startswith(label)), 0)
@@ -171,8 +209,9 @@ def read_hearing_notices(pages: DataFrame) -> DataFrame:
     deleted`` or ``Bills added`` heading are listed with that status.  A page
     with fewer than two ``MsoNormalTable`` tables is not a notice and gives
     no row.  Returns ``(meeting_url, …labels, committee, time_date, place,
-    chair, items)`` where ``items`` is an array of ``(bill_id, link,
-    author, description, status)``.
+    chair, items, sessions)`` where ``items`` is an array of ``(bill_id, link,
+    author, description, status)`` and ``sessions`` holds each item's session
+    digits: those of its anchor's ``data-session``, else of its link.
     """
     labels = _labels(pages)
     content, url = F.col("content"), F.col("url")
@@ -198,6 +237,8 @@ def read_hearing_notices(pages: DataFrame) -> DataFrame:
     rows = elements(scheduled_part, "tr", r"style\s*=\s*\"[^\"]*page-break-inside:\s*avoid")
     items = F.concat(F.transform(rows, scheduled), _anchor_rows(deleted_part, url, "deleted"),
                      _anchor_rows(added_part, url, "added"))
+    anchors = F.concat(F.transform(rows, lambda tr: F.get(elements(tr, "a"), 0)), elements(deleted_part, "a"),
+                       elements(added_part, "a"))
     return (pages.where(n_tables >= 2)
             .select(url.alias("meeting_url"), *labels,
                     _labelled_line(lines, "COMMITTEE:").alias("committee"),
@@ -205,7 +246,7 @@ def read_hearing_notices(pages: DataFrame) -> DataFrame:
                     F.trim(F.when(has_chair, F.substring_index(place_line, "CHAIR:", 1)).otherwise(place_line))
                     .alias("place"),
                     F.when(has_chair, F.trim(F.substring_index(place_line, "CHAIR:", -1))).alias("chair"),
-                    items.alias("items")))
+                    items.alias("items"), F.transform(anchors, _session_digits).alias("sessions")))
 
 
 STAGE_COLUMNS = ["stage", "stage_title", "stage_date", "div_class", "after_status", "stage_text"]
@@ -220,13 +261,15 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
     box's state.  The image that follows a box, in a ``div`` of its own or
     not, is named ``pass`` or ``fail``, which gives ``after_status`` (NULL
     without an image).  The detail text of a stage comes from the
-    ``div.stageText`` that follows the first ``div.stageLabel`` with the same
-    label (NULL when there is none).
+    ``div.stageText`` that follows the ``div.stageLabel`` with the same label
+    (NULL when there is none); boxes that repeat a label take its texts in
+    turn, or the first one if there are fewer.  A ``div`` without attributes
+    that starts with ``Stage`` and a number is a box without a class.
     Returns ``(…labels, stage, stage_title, stage_date, div_class,
     after_status, stage_text)``, one row per box.
     """
     labels = _labels(pages)
-    box_pattern = (r"(?is)<div\b(?=[^>]*class\s*=\s*\"[^\"]*stage-box)[^>]*>.*?</div\s*>"
+    box_pattern = (r"(?is)(?:<div\b(?=[^>]*class\s*=\s*\"[^\"]*stage-box)[^>]*>|<div\s*>(?=\s*Stage\s+\d)).*?</div\s*>"
                    r"(?:\s*(?:<div\b[^>]*>\s*)?<img\b[^>]*>)?")
     details = F.regexp_extract_all(
         F.col("content"),
@@ -235,18 +278,25 @@ def read_stage_pages(pages: DataFrame) -> DataFrame:
     texts = F.transform(details, lambda d: F.named_struct(
         F.lit("label"), html_text(F.regexp_extract(d, r"(?is)^<div[^>]*>(.*?)</div", 1)),
         F.lit("text"), html_text(F.regexp_extract(d, r"(?is)stageText\"[^>]*>(.*?)</div\s*>$", 1))))
-    boxes = pages.select(*labels, texts.alias("details"),
-                         F.explode(F.regexp_extract_all(F.col("content"), F.lit(box_pattern), 0)).alias("box"))
-    inner = F.regexp_extract(F.col("box"), r"(?is)^<div[^>]*>(.*?)</div\s*>", 1)
-    lines = F.transform(F.split(inner, r"(?i)<br\s*/?>", -1), html_text)
+    def lines_of(box: Column) -> Column:
+        inner = F.regexp_extract(box, r"(?is)^<div[^>]*>(.*?)</div\s*>", 1)
+        return F.transform(F.split(inner, r"(?i)<br\s*/?>", -1), html_text)
+
+    found = F.regexp_extract_all(F.col("content"), F.lit(box_pattern), 0)
+    boxes = (pages.select(*labels, texts.alias("details"), found.alias("found"))
+             .select(*labels, "details", F.transform("found", lambda box: F.get(lines_of(box), 0)).alias("stages"),
+                     F.posexplode("found").alias("i", "box")))
+    lines = lines_of(F.col("box"))
     image = F.regexp_extract(F.col("box"), r"(?is)(<img\b[^>]*>)\s*$", 1)
     stem = F.regexp_extract(attribute(image, "src"), r"([^/]+?)(?:\.[A-Za-z0-9]+)?$", 1)
     stage = F.get(lines, 0)
+    same_stage = F.filter("details", lambda d: d["label"] == stage)
+    turn = F.size(F.filter(F.slice("stages", F.lit(1), F.col("i")), lambda earlier: earlier == stage))
     return boxes.select(
         *labels, stage.alias("stage"), F.nullif(F.get(lines, 1), F.lit("")).alias("stage_title"),
         F.nullif(F.get(lines, 2), F.lit("")).alias("stage_date"),
         attribute("box", "class").alias("div_class"), F.nullif(stem, F.lit("")).alias("after_status"),
-        F.get(F.filter("details", lambda d: d["label"] == stage), 0)["text"].alias("stage_text"))
+        F.coalesce(F.get(same_stage, turn), F.get(same_stage, 0))["text"].alias("stage_text"))
 
 
 VIDEO_COLUMNS = ["date", "time", "program", "video_link", "chamber", "leg_id"]
@@ -280,19 +330,22 @@ def read_hearing_videos(house_docs: DataFrame, senate_pages: DataFrame) -> DataF
 def read_committee_rosters(pages: DataFrame, table_index: int = 6) -> DataFrame:
     """Committee members from the seventh table of each committee's membership page.
 
-    After its header row, each row holds position, member, start and end.
-    ``Chair:`` loses its colon and a blank position is ``Member``.  Returns
+    Tables are counted in page order, nested ones included.  After its header
+    row, each row holds position, member, start and end.
+    ``Chair:`` loses its colon and a blank position is ``Member``; names are
+    trimmed and otherwise kept as written.  Returns
     ``(…labels, position, member, start_date, end_date)``.
     """
     labels = _labels(pages)
-    table = F.get(elements("content", "table", "", 1), table_index)
-    rows = pages.select(*labels, F.posexplode(elements(F.coalesce(table, F.lit("")), "tr")).alias("i", "tr"))
-    cells = rows.where(F.col("i") > 0).withColumn("cells", F.transform(_cells(F.col("tr")), html_text))
-    position = F.regexp_replace(F.get(F.col("cells"), 0), r":\s*$", "")
+    table = F.coalesce(nth_table("content", table_index), F.lit(""))
+    rows = pages.select(*labels, F.posexplode(elements(table, "tr")).alias("i", "tr"))
+    cells = rows.where(F.col("i") > 0).withColumn("cells", _cells(F.col("tr")))
+    position = F.regexp_replace(html_text(F.get(F.col("cells"), 0)), r":\s*$", "")
+    name = decode_entities(F.regexp_replace(F.get(F.col("cells"), 1), r"<[^>]*>", ""))
     return cells.where(F.size("cells") >= 2).select(
         *labels, F.coalesce(F.nullif(F.trim(position), F.lit("")), F.lit("Member")).alias("position"),
-        F.get(F.col("cells"), 1).alias("member"), F.get(F.col("cells"), 2).alias("start_date"),
-        F.get(F.col("cells"), 3).alias("end_date"))
+        F.regexp_replace(name, r"^\s+|\s+$", "").alias("member"),
+        html_text(F.get(F.col("cells"), 2)).alias("start_date"), html_text(F.get(F.col("cells"), 3)).alias("end_date"))
 
 
 HOUSE_MEMBERS_SCHEMA = "array<struct<id:string,member_name:string,link:string>>"
