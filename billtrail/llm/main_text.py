@@ -73,6 +73,7 @@ CONTENT_NAMES = {"article", "articlebody", "content", "entry", "main", "post", "
 # Weights of the block model before fitting, for the features in ``Block.features``.
 FIRST_WEIGHTS = np.array([-2.0, 1.0, -4.0, 1.0, 0.5, -0.5, 0.5, 0.0])
 SAMPLE_PAGES = 300
+SAMPLE_CHARS = 200_000
 PLAIN_COST = 4.5       # cost of a label against the elements' meaning; the model and both neighbours outweigh it
 MODEL_COST = 3.0       # most that the model may add
 NEXT_COST, PARENT_COST = 1.0, 0.5
@@ -82,7 +83,7 @@ NEXT_COST, PARENT_COST = 1.0, 0.5
 class Block:
     text: str
     sign: int          # 1 content, -1 boilerplate, 0 not told by its elements
-    parent: int        # number of the element around it
+    parent: int        # number of the element that it and its siblings lie in
     element: str
     linked: int        # characters inside links
     place: float = 0.0
@@ -147,7 +148,9 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
     length, content = 0, 0                         # characters so far, and those in content elements
     wrappers: dict[int, tuple[bool, int, int]] = {}  # by number: whether a form, and both counts at its start
     page_wide: list[tuple[int, bool, int, int]] = []  # number, whether a form, and both counts within
-    open_elements = [("", 0, 0)]  # name, sign, number
+    # Name, sign, number, and of the nearest element that is not inline: name, number, number of its parent.
+    open_elements = [("", 0, 0, ("", 0, 0))]
+    depths: dict[str, list[int]] = {}  # where elements of each name are open
     count, links, at = 0, 0, 0
     pieces: list[str] = []
     linked = 0
@@ -158,13 +161,14 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
         if text:
             length += len(text)
             content += len(text) if open_elements[-1][1] > 0 else 0
-            name, sign, number = next(e for e in reversed(open_elements) if e[0] not in INLINE)
-            blocks.append(Block(text, open_elements[-1][1], number, name, min(linked, len(text))))
+            _, sign, _, (name, _, parent) = open_elements[-1]
+            blocks.append(Block(text, sign, parent, name, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
     def leave(depth: int) -> None:
-        for _, _, number in open_elements[depth:]:
+        for name, _, number, _ in open_elements[depth:]:
+            depths[name].pop()
             if number in wrappers:
                 form, before, content_before = wrappers.pop(number)
                 page_wide.append((number, form, length - before, content - content_before))
@@ -173,19 +177,17 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
     def close(names: set[str], within: set[str]) -> None:
         """End the innermost of the named elements and all inside it."""
         nonlocal links
-        for depth in range(len(open_elements) - 1, 0, -1):
-            if open_elements[depth][0] in names:
-                if any(e[0] not in INLINE or e[1] != open_elements[depth - 1][1] for e in open_elements[depth:]):
-                    flush()
-                links -= sum(e[0] == "a" for e in open_elements[depth:])
-                leave(depth)
-                return
-            if open_elements[depth][0] in within:
-                return
+        depth = max((depths[name][-1] for name in names if depths.get(name)), default=0)
+        if depth == 0 or any(depths[name][-1] > depth for name in within if depths.get(name)):
+            return
+        if any(e[0] not in INLINE or e[1] != open_elements[depth - 1][1] for e in open_elements[depth:]):
+            flush()
+        links -= sum(e[0] == "a" for e in open_elements[depth:])
+        leave(depth)
 
     def add(text: str) -> None:
         nonlocal linked
-        if next(e[0] for e in reversed(open_elements) if e[0] not in INLINE) in UNSEEN:
+        if open_elements[-1][3][0] in UNSEEN:
             return
         text = html.unescape(text)
         pieces.append(text)
@@ -241,7 +243,11 @@ def page_blocks(page: str, wide: frozenset[int] = frozenset()) -> list[Block]:
                 if not names & FOREIGN_NAMES:
                     wrappers[count] = name == "form", length, content
             links += name == "a"
-            open_elements.append((name, sign, count))
+            block = open_elements[-1][3]
+            if name not in INLINE:  # a text in a container is a sibling of the elements there
+                block = name, count, count if name in CONTAINERS else block[1]
+            depths.setdefault(name, []).append(len(open_elements))
+            open_elements.append((name, sign, count, block))
     add(page[at:].partition("<!--")[0])
     flush()
     leave(1)
@@ -359,11 +365,12 @@ def main_text(page: str, weights: np.ndarray) -> str:
 def extract_main_text(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    The block model is fitted to at most ``sample_pages`` pages.  Pages without
+    The block model is fitted to at most ``sample_pages`` pages of at most
+    ``SAMPLE_CHARS`` characters.  Pages without
     text or markup, and null pages, give an empty text.  Repeated rows give
     repeated rows; other columns are not read.
     """
-    sample = pages.where("html is not null").select("html").limit(sample_pages).collect()
+    sample = pages.where(F.length("html") <= SAMPLE_CHARS).select("html").limit(sample_pages).collect()
     weights = fit_weights([row["html"] for row in sample])
 
     @F.arrow_udf("string")
