@@ -21,6 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billtrail.llm.tables import free_name
+
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
           r"([A-Za-z0-9+/_.=-]+)")
 # A run of these characters matches as a whole, so asking for its least length
@@ -43,25 +45,54 @@ SOURCE_GROUPS = 64
 RULES = ["-", "_", "+", "/", "-+", "_-", "x", "X"]
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+# Matches whose places are gathered in one array, and characters that a text is cut into for masking.
+STRETCH = 128
+CUT = 4096
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str = SPANS) -> Column:
+    """What ``step`` makes of each item from left to right, given a place that it moves on, in one array.
+
+    ``step(at, item)`` returns the next place and an array.  Adding to an
+    array copies it, so results gather in short arrays that are put together
+    at the end: the work stays in proportion to the number of items.
+    """
+    none = F.array().cast(kind)
+
+    def one(seen: Column, item: Column) -> Column:
+        at, made = step(seen["at"], item)
+        return F.struct(at.alias("at"), F.concat(seen["made"], made).alias("made"))
+
+    def stretch(seen: Column, first: Column) -> Column:
+        walked = F.aggregate(F.slice(items, first + 1, STRETCH),
+                             F.struct(seen["at"].alias("at"), none.alias("made")), one)
+        return _with(walked, lambda part: F.struct(
+            part["at"].alias("at"), F.concat(seen["made"], F.array(part["made"])).alias("made")))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(items), F.lit(STRETCH)),
+                       F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("made")),
+                       stretch, lambda seen: F.flatten(seen["made"]))
 
 
 def _matches(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] | None = None) -> Column:
     """Places of all matches of ``pattern`` from left to right, without those that ``keep`` refuses."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
-    walked = F.aggregate(
-        F.filter(pieces, lambda piece: piece["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda seen, piece: F.struct(
-            (seen["at"] + F.length(piece["gap"]) + F.length(piece["match"])).alias("at"),
-            F.concat(seen["spans"], F.when(
-                F.lit(True) if keep is None else keep(piece["match"]),
-                F.array(F.struct((seen["at"] + F.length(piece["gap"])).alias("start"),
-                                 F.lit(KINDS.index(kind)).alias("kind"),
-                                 (seen["at"] + F.length(piece["gap"]) + F.length(piece["match"])).alias("end"))))
-                .otherwise(F.array().cast(SPANS))).alias("spans")),
-        lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPANS))
+    pieces = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match")),
+                      lambda piece: piece["match"].isNotNull())
+
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["gap"])
+        end = start + F.length(piece["match"])
+        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))
+        return end, span if keep is None else F.when(keep(piece["match"]), span).otherwise(F.array().cast(SPANS))
+
+    return F.when(text.rlike(pattern), _with(pieces, lambda all_pieces: _walk(all_pieces, place))).otherwise(
+        F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -159,39 +190,65 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 
 def secret_spans(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:
     """All secrets of a text in order: the fixed patterns' and random tokens clear of them."""
-    def with_random(fixed: Column) -> Column:
-        tokens = _matches(text, TOKEN, "random", lambda token: randomness(token, ratios) >= threshold)
-        return F.array_sort(F.concat(fixed, F.filter(tokens, lambda token: ~F.exists(
-            fixed, lambda other: (other["start"] < token["end"]) & (token["start"] < other["end"])))))
+    random = KINDS.index("random")
+
+    def clear(at: Column, pair: Column) -> tuple[Column, Column]:
+        # ``at`` is how far the fixed spans before reach; tokens never overlap one another, so of
+        # the spans after a token only the next one can start inside it.
+        span, after = pair["span"], pair["after"]
+        hit = (span["start"] < at) | F.coalesce(after["start"] < span["end"], F.lit(False))
+        token = span["kind"] == random
+        return (F.when(token, at).otherwise(F.greatest(at, span["end"])),
+                F.when(token & hit, F.array().cast(SPANS)).otherwise(F.array(span)))
+
+    def with_random(fixed: Column, tokens: Column) -> Column:
+        return _with(F.array_sort(F.concat(fixed, tokens)), lambda spans: _with(
+            F.arrays_zip(spans.alias("span"), F.slice(spans, F.lit(2), F.size(spans)).alias("after")),
+            lambda pairs: _walk(pairs, clear)))
 
-    return F.transform(F.array(pattern_spans(text)), with_random)[0]
+    return _with(pattern_spans(text), lambda fixed: _with(
+        _matches(text, TOKEN, "random", lambda token: randomness(token, ratios) >= threshold),
+        lambda tokens: F.when((F.size(fixed) > 0) & (F.size(tokens) > 0), with_random(fixed, tokens))
+        .otherwise(F.concat(fixed, tokens))))
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every stretch of secrets replaced by ``mask``; overlapping spans give one mask each at most."""
-    def hide(seen: Column, span: Column) -> Column:
-        before = F.substring(text, seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(seen["at"], span["end"]).alias("at"),
-            F.when(span["end"] <= seen["at"], seen["text"]).when(span["start"] < seen["at"], seen["text"])
-            .otherwise(F.concat(seen["text"], before, F.lit(mask))).alias("text"))
-
-    hidden = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), hide,
-                         lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))))
+    kept = "array<struct<start:int,end:int>>"
+
+    def gap(at: Column, span: Column) -> tuple[Column, Column]:
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.array(
+            F.struct(at.alias("start"), span["start"].alias("end")))).otherwise(F.array().cast(kept))
+
+    # A last span beyond the text brings what follows the secrets.
+    beyond = F.array(F.struct(F.length(text).alias("start"), F.lit(0).alias("kind"), (F.length(text) + 1).alias("end")))
+
+    def cut(parts: Column, place: Column) -> Column:
+        """Characters from ``start`` to ``end``, taken from the parts that hold them."""
+        first, last = F.floor(place["start"] / CUT).cast("int"), F.floor(place["end"] / CUT).cast("int")
+        return F.array_join(F.transform(F.sequence(first, last), lambda i: F.substring(
+            F.coalesce(F.get(parts, i), F.lit("")), F.greatest(place["start"] - i * CUT, F.lit(0)) + 1,
+            place["end"] - F.greatest(place["start"], i * CUT))), "")
+
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CUT}}}"), F.lit(0))
+    hidden = _with(parts, lambda all_parts: _with(F.concat(spans, beyond), lambda every: F.array_join(
+        F.transform(_walk(every, gap, kept), lambda place: cut(all_parts, place)), mask)))
     return F.when(F.size(spans) > 0, hidden).otherwise(text)
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
-    """All documents with the secrets in their texts masked and ``n_chars`` brought up to date.
+    """All documents with the secrets in their texts masked and ``n_chars``, if there is one, brought up to date.
 
-    Documents without secrets come back as they are, null texts included.
+    Documents without secrets come back as they are, null texts included, and
+    so do columns of any other name.
     """
     spans = secret_spans(F.coalesce("text", F.lit("")), train(labelled_tokens(documents)))
-    found = documents.withColumn("_spans", spans)
-    return (found.withColumn("text", redact(F.col("text"), F.col("_spans")))
-            .withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(documents.schema["n_chars"].dataType))
-                        .otherwise(F.col("n_chars")))
-            .drop("_spans"))
+    name = free_name(documents)
+    found = documents.withColumn(name, spans).withColumn("text", redact(F.col("text"), F.col(name)))
+    if "n_chars" in documents.columns:
+        found = found.withColumn("n_chars", F.when(
+            F.size(name) > 0, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return found.drop(name)
 
 
 def _listed(spans: Column) -> Column:

@@ -31,6 +31,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    return "extra" + "_" * max(map(len, df.columns))
+
+
 def unique_documents(documents: DataFrame) -> DataFrame:
     """One row per ``doc_id``: of rows that share one, the smallest, texts first.
 
@@ -82,6 +87,7 @@ def matching_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS)
 
 def without_rows(documents: DataFrame, ids: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """Rows of ``documents`` whose ``doc_id`` does not stand in ``ids``; only likely matches are shuffled."""
-    suspects = documents.withColumn("_maybe", _maybe_in(ids, bits))
-    return (suspects.where("not _maybe").drop("_maybe")
-            .union(suspects.where("_maybe").drop("_maybe").join(ids, "doc_id", "left_anti").select(documents.columns)))
+    name = free_name(documents)
+    suspects = documents.withColumn(name, _maybe_in(ids, bits))
+    return (suspects.where(~F.col(name)).drop(name)
+            .union(suspects.where(name).drop(name).join(ids, "doc_id", "left_anti").select(documents.columns)))

@@ -5,6 +5,7 @@ import random
 import re
 import string
 import textwrap
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -87,6 +88,17 @@ def test_random_strings_are_told_from_identifiers(spark, small_dir):
     assert len(passed & set(strings)) >= 0.95 * len(strings) and not passed & set(names)
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up log lines, each with an invented password.
+    line, times = "user=1 password=hunter22 é\n", 100_000
+    rows = spark.createDataFrame([(1, line * times, "x"), (2, "clean", "y")], "doc_id long, text string, _spans string")
+    began = time.monotonic()
+    masked = {row.doc_id: row for row in secrets.without_secrets(rows).collect()}
+    assert masked[1].text == line.replace("password=hunter22", "[secret]") * times
+    assert (masked[1]["_spans"], masked[2].text, masked[2]["_spans"]) == ("x", "clean", "y")
+    assert time.monotonic() - began < 60  # in proportion to the length; it took many minutes otherwise
+
+
 def test_ordinary_strings_of_other_kinds_are_no_secrets(spark, small_dir):
     names = ["-" * 20, "_" * 24, "-" * 300, "------+----------+-------", "MAX_CONNECTION_POOL_SIZE_DEFAULT",
              "DATABASE_READ_TIMEOUT_SECONDS", "HTTP_STATUS_NOT_ACCEPTABLE", "2024-03-15_2024-04-15", "2019-11-30T23-59-59",
@@ -191,3 +203,16 @@ def test_unclosed_elements_hide_only_their_own_text():
         assert main_text.main_text(page, WEIGHTS) == STORY_TEXT, page
     formula = "<article><p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
     assert main_text.main_text(formula, WEIGHTS) == "So a=2 holds."
+
+
+def test_siblings_share_a_parent():
+    blocks = main_text.page_blocks("<body><article><p>A</p><p>B</p>c <i>d</i></article><ul><li>E<li>F</ul></body>")
+    parents = {block.text: block.parent for block in blocks}
+    assert parents["A"] == parents["B"] == parents["c d"] != parents["E"] == parents["F"]
+
+
+def test_long_unclosed_markup():
+    began = time.monotonic()
+    for piece in ("<b>word ", "<svg>word ", "<p>A few words. ", "<li><a href=x>x</a>", "<div>word "):
+        main_text.main_text(piece * (1_000_000 // len(piece)), main_text.FIRST_WEIGHTS)
+    assert time.monotonic() - began < 60  # in proportion to the length; it took many minutes otherwise
