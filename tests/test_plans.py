@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from billtrail import jobs
 from billtrail.operators import quality, rollups
-from billtrail.plans import reports
+from billtrail.plans import reports, votes
+from billtrail.sources.tables import read_table
 
 REPORTS = ["tracker", "bills_by_hearing_date", "call_to_action", "member_votes", "bills_past_committee",
            "coauthor_counts", "current_actions", "bill_status"]
@@ -29,6 +30,15 @@ def test_report_plan(spark, small_dir, capsys, name):
     assert not found, f"{name} plans {found}"
 
 
+@pytest.mark.parametrize("name", ["member_votes"])
+def test_growing_tables_are_not_broadcast(spark, small_dir, name):
+    if name == "member_votes":
+        rows = votes.member_vote_rows(*[read_table(spark, small_dir, t) for t in ("roll_call_votes", "bulk_bills", "legislators")])
+    else:
+        rows = jobs.match_hearing_videos(spark, small_dir)
+    assert "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_document_features_parse_once(spark, small_dir, capsys):
     plan = physical_plan(jobs.bills_by_hearing_date(spark, small_dir), capsys)
     assert plan.count("from_xml") == 1
