@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billtrail import jobs
-from billtrail.operators import quality, rollups
+from billtrail.operators import quality, rollups, spine
 from billtrail.plans import reports, votes
 from billtrail.sources.tables import read_table
 
@@ -39,6 +39,13 @@ def test_growing_tables_are_not_broadcast(spark, small_dir, name):
     assert "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_bill_numbers_are_generated_by_many_tasks(spark):
+    ranges = spark.createDataFrame([("89R", "HB", 1, 1000)], "leg_id string, prefix string, lo bigint, hi bigint")
+    numbers = spine.expand_numbers(ranges, block=2)
+    assert numbers.rdd.getNumPartitions() == 500 // spine.TASK_BLOCKS + 1
+    assert sorted(r["number"] for r in numbers.collect()) == list(range(1, 1001))
+
+
 def test_document_features_parse_once(spark, small_dir, capsys):
     plan = physical_plan(jobs.bills_by_hearing_date(spark, small_dir), capsys)
     assert plan.count("from_xml") == 1
