@@ -30,7 +30,7 @@ def test_report_plan(spark, small_dir, capsys, name):
     assert not found, f"{name} plans {found}"
 
 
-@pytest.mark.parametrize("name", ["member_votes"])
+@pytest.mark.parametrize("name", ["member_votes", "match_hearing_videos"])
 def test_growing_tables_are_not_broadcast(spark, small_dir, name):
     if name == "member_votes":
         rows = votes.member_vote_rows(*[read_table(spark, small_dir, t) for t in ("roll_call_votes", "bulk_bills", "legislators")])
