@@ -102,3 +102,5 @@ def test_documents_are_spread_over_the_cores(spark):
     assert spread_documents(one, 3).rdd.getNumPartitions() == 3
     many = one.repartition(cores)
     assert spread_documents(many).rdd.getNumPartitions() == cores
+    # Dealt by hash: dealing in turns would sort the texts in memory.
+    assert "RoundRobin" not in spread_documents(one)._jdf.queryExecution().executedPlan().toString()
