@@ -95,13 +95,14 @@ def read_archives(archives: DataFrame, only: str | None = None) -> DataFrame:
     folder, else NULL.  With ``only``, just the members whose path ends so
     are unpacked.
 
-    Archives are spread over tasks first.  Members are unpacked one at a time
+    Archives are spread over tasks first, by name, as dealing them in turns
+    would sort each task's archives in memory.  Members are unpacked one at a time
     and passed on in batches of a few megabytes, so beside the packed archive
     a task holds no more than its largest member.
     """
     prepared = archives.where("data is not null").select("archive", "data", F.lit(only).cast("string").alias("only"))
     cores = archives.sparkSession.sparkContext.defaultParallelism
-    return prepared.repartition(cores).mapInArrow(_members, ARCHIVE_MEMBERS)
+    return prepared.repartition(cores, "archive").mapInArrow(_members, ARCHIVE_MEMBERS)
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:

@@ -106,3 +106,8 @@ def test_child_lists_become_tables(spark, tmp_path):
     assert sorted(map(tuple, bulk_load.child_rows(spark, out).collect())) == [
         ("history", 1, ["action=a=b"]), ("progress", 1, ["date=", "event="]), ("progress", 1, ["date=2025-01-01", "event=4"])]
     assert len(list((tmp_path / "children").iterdir())) == 9
+
+
+def test_archives_are_dealt_out_without_sorting_them(spark):
+    archives = spark.createDataFrame([("a", b"")], "archive string, data binary")
+    assert "RoundRobin" not in files.read_archives(archives)._jdf.queryExecution().executedPlan().toString()
