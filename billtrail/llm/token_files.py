@@ -83,7 +83,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             for batch in batches:
                 ids.append(batch.column(0).fill_null(NO_DOCUMENT).to_numpy(zero_copy_only=False))
                 for low, high in blocks(batch.column(1)):
-                    tokens, counts = encoder.texts(batch.column(1).slice(low, high - low).to_pylist())
+                    tokens, counts = encoder.texts(batch.column(1).slice(low, high - low))
                     out.write(np.insert(tokens, np.cumsum(counts), end_id).astype(f"<u{width}").tobytes())
                     lengths.append(counts + 1)
         lengths = np.concatenate([np.zeros(1, np.int64), *lengths])

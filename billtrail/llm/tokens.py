@@ -12,10 +12,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from billtrail.llm.words import text_bytes
+
 # How byte-level vocabularies of this kind split text before merging.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -107,72 +112,102 @@ def library_encoder(path: str) -> Encoder:
     return Encoder(encode, [token.content for token in tokenizer.get_added_tokens_decoder().values()])
 
 
-# White space after a space, or a space at the end: there the splitting rule looks beyond the space.
-UNEVEN = regex.compile(r" \s| \Z")
+# A word ends after an ASCII letter if another ASCII character follows.
+_BYTES = np.arange(256)
+LETTERS = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
+OTHERS = ~LETTERS & (_BYTES < 128)
+# A word begins with a space before one of these bytes, which start no white space character.
+VISIBLE = ~np.isin(_BYTES, [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class WordEncoder:
     """Encodes many texts at once from the ids of their words.
 
-    A word is what follows a space, with that space; a text's first word has
-    none.  All words that are new to the worker process are encoded in one
-    call.  Texts that can't be cut at each of their spaces, or hold special
-    tokens, count as one first word.
+    Texts are cut where the splitting rule begins a new piece whatever stands
+    around: before a space with something visible behind it, and after a
+    letter that ends a run of letters.  So a word has the same ids in every
+    text.  Texts with special tokens are not cut.  Array operations find the
+    words and lay out the ids; only words that differ within a call are looked
+    up, and only those new to the worker process are encoded.
     """
 
     def __init__(self, tokenizer, most: int = 8_000_000):
-        """``most`` bounds the characters of the words that are remembered."""
+        """``most`` bounds the bytes of the words that are remembered."""
         self.tokenizer, self.most = tokenizer, most
         # A byte-level token is written with one letter for each of its bytes.
         self.lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
+        self.special = "|".join(regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
-        self.first: dict[str, int] = {}
-        self.after: dict[str, int] = {}
+        self.known: dict[str, int] = {}
         self.ids, self.cuts, self.held = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _add(self, known: dict[str, int], words: list[str], ids: list[np.ndarray], ends: np.ndarray) -> None:
-        known.update(zip(words, range(len(self.cuts) - 1, len(self.cuts) - 1 + len(words))))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.cuts = np.concatenate([self.cuts, self.cuts[-1] + ends])
-
-    def _learn(self, first: set[str], after: set[str]) -> None:
-        new_first, new_after = first.difference(self.first), after.difference(self.after)
-        if self.held + sum(map(len, new_first)) + sum(map(len, new_after)) > self.most:
-            self._forget()
-            new_first, new_after = first, after
-        self.held += sum(map(len, new_first)) + sum(map(len, new_after))
-        if new_first:
-            ids = [self._encode(word) for word in new_first]
-            self._add(self.first, list(new_first), ids, np.cumsum([len(i) for i in ids]))
-        new = list(new_after)
-        for low in range(0, len(new), 20_000):
-            part = new[low:low + 20_000]
-            ids = self._encode(" " + " ".join(part))
-            ends = np.cumsum([1 + len(word.encode()) for word in part])
-            self._add(self.after, part, [ids], np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right"))
-
-    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def _hold_special(self, texts: pa.Array) -> np.ndarray:
+        if not self.special:
+            return np.zeros(len(texts), bool)
+        return pc.match_substring_regex(texts, self.special).fill_null(False).to_numpy(zero_copy_only=False)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Words of all texts, and the number of the word at which each text begins, with the total at the end."""
+        data, at = text_bytes(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-2] = (data[:-1] == 32) & VISIBLE[data[1:]]
+        begins[at[1:] - 1] = False  # what follows belongs to another text
+        begins[1:-1] |= LETTERS[data[:-1]] & OTHERS[data[1:]]
+        for row in np.flatnonzero(self._hold_special(texts)):
+            begins[at[row]:at[row + 1]] = False
+        begins[at] = True
+        places = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data))
+        return words.dictionary_encode(), np.searchsorted(places, at)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, np.uint32)
+                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode new words and return their numbers."""
+        data, at = text_bytes(words)
+        self.held += len(data)
+        # Words that begin with a space and something visible can be encoded end to end.
+        joined = (np.diff(at) > 1) & (data[at[:-1]] == 32) & ~self._hold_special(words)
+        joined[joined] = VISIBLE[data[at[:-1][joined] + 1]]
+        run, others = words.filter(pa.array(joined)), words.filter(pa.array(~joined))
+        ids, counts = [], []
+        for low in range(0, len(run), 20_000):
+            data, at = text_bytes(run.slice(low, 20_000))
+            ids += self._encode([data.tobytes().decode()])
+            counts.append(np.diff(np.searchsorted(np.cumsum(self.lengths[ids[-1]]), at, "right")))
+        single = self._encode(others.to_pylist())
+        counts.append(np.array([len(i) for i in single], np.int64))
+        self.ids = np.concatenate([self.ids, *ids, *single])
+        self.cuts = np.concatenate([self.cuts, self.cuts[-1] + np.cumsum(np.concatenate(counts))])
+        numbers = np.empty(len(words), np.int64)
+        numbers[joined] = len(self.known) + np.arange(len(run))
+        numbers[~joined] = len(self.known) + len(run) + np.arange(len(others))
+        self.known.update(zip(words.to_numpy(zero_copy_only=False), numbers.tolist()))
+        return numbers
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each text has; a null text has none."""
-        split = [(text or "").split(" ") if text and not UNEVEN.search(text) and not self.special.search(text)
-                 else [text or ""] for text in texts]
-        first, rest = [words[0] for words in split], [words[1:] for words in split]
-        self._learn(set(first), set().union(*rest))
-        number, numbers = self.after.__getitem__, []
-        for word, words in zip(first, rest):
-            numbers.append(self.first[word])
-            numbers.extend(map(number, words))
-        numbers = np.array(numbers, np.int64)
-        low, counts = self.cuts[numbers], self.cuts[numbers + 1] - self.cuts[numbers]
-        places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        starts = np.cumsum([0, *map(len, split)])[:-1]
-        return self.ids[places], np.add.reduceat(counts, starts) if len(texts) else counts
+        words, first = self._words(texts)
+        different = words.dictionary
+        numbers = np.fromiter(map(self.known.get, different.to_numpy(zero_copy_only=False), repeat(-1)),
+                              np.int64, len(different))
+        new = numbers < 0
+        if new.any():
+            unknown = different.filter(pa.array(new))
+            if self.held + len(text_bytes(unknown)[0]) > self.most:
+                self._forget()
+                new[:], unknown = True, different
+            numbers[new] = self._learn(unknown)
+        numbers = numbers[words.indices.to_numpy()]
+        low = self.cuts[numbers]
+        counts = self.cuts[numbers + 1] - low
+        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
+        places = np.repeat(low - ends[:-1], counts) + np.arange(ends[-1])
+        return self.ids[places], np.diff(ends[first])
 
 
 @lru_cache(maxsize=2)

@@ -4,12 +4,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from billtrail.llm import byte_pairs, token_files, token_rollups
-from billtrail.llm.tokens import library_encoder, tokenizer_path
+from billtrail.llm.tokens import WordEncoder, library_encoder, tokenizer_path
 
 PARTS = ["a", "B", "é", " ", "  ", "\n", "\t", "\r\n", "'s", "'ll", "12", ".", "!!", "<|endoftext|>",
          "　", "\x85", "the", "x" * 5, "日本"]
@@ -39,6 +40,43 @@ def test_encoders_agree_with_the_library(path):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("most", [200, 8_000_000])
+def test_texts_encoded_together_agree_with_the_library(path, most):
+    library, pick = Tokenizer.from_file(path), random.Random(2)
+    encoder = WordEncoder(library, most)
+    parts = [*PARTS, "'", "“", "\xa0", "\u2003", "\x1c", "\0", "«", "_", "e\u0301"]
+    for _ in range(300):
+        texts = [None, *("".join(pick.choice(parts) for _ in range(pick.randint(0, 12))) for _ in range(20)), ""]
+        ids, counts = encoder.texts(pa.array(texts).slice(pick.randint(0, 2)))
+        expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts[-len(counts):]]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected, texts
+
+
+def test_known_words_are_not_encoded_again(path):
+    class Counted:
+        """The library's tokenizer, which counts the characters it is given."""
+
+        library, characters = Tokenizer.from_file(path), 0
+
+        def __getattr__(self, name):
+            return getattr(self.library, name)
+
+        def encode(self, text, **options):
+            self.characters += len(text)
+            return self.library.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            self.characters += sum(map(len, texts))
+            return self.library.encode_batch_fast(texts, **options)
+
+    counted = Counted()
+    encoder = WordEncoder(counted)
+    encoder.texts(pa.array(["A bill  on roads, rivers, and bridges"]))
+    before = counted.characters
+    encoder.texts(pa.array(["A bill  on rivers, bridges, and roads", "A  bill on roads and bridges, rivers"]))
+    assert counted.characters == before
+
+
 def test_encoded_documents_decode_to_their_text(documents, path):
     rows = byte_pairs.encoded_documents(documents, path).collect()
     assert len(rows) == len(ROWS) and all(row.restored for row in rows)
