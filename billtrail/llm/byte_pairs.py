@@ -1,12 +1,16 @@
 """Byte-pair encoding and decoding written out, for any byte-level vocabulary.
 
 ``BytePairs`` reads a tokenizer file with a byte-level vocabulary and its
-ranked merges.  A piece of text starts as one symbol per byte.  A segment tree
-over the ranks of neighbouring symbols holds the lowest rank in its root; the
-way down to the leftmost leaf with that rank gives the next merge, and each
+ranked merges.  A piece of text starts as one symbol per byte, and the
+neighbours with the lowest rank are merged until none has a rank.
+
+Short pieces are merged together: array operations make the next merge in all
+pieces that have the same number of symbols left.  For a long piece, a segment
+tree over the ranks of neighbouring symbols holds the lowest rank in its root;
+the way down to the leftmost leaf with that rank gives the next merge, and each
 merge changes three leaves.  Encoding a piece of n bytes therefore takes
-O(n log n) steps, so long runs without white space cost no more per byte than
-words do.
+O(n log n) steps, so long runs without white space cost little more per byte
+than words do.
 
 Query: one row per document with the number of its ids and digests of the ids
 and of the text decoded from them.
@@ -21,16 +25,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billtrail.llm.tables import release_memory
-from billtrail.llm.tokens import PIECES, Encoder, tokenizer_path
+from billtrail.llm.tokens import PIECES, REMEMBERED_BYTES, BatchEncoder, stretches, tokenizer_path
+from billtrail.llm.words import blocks, text_bytes
 
 NO_PAIR = 1 << 40
-# Entries in each memory of a worker process, which also holds the merges.
-REMEMBERED_PIECES = 300_000
+# Pieces of up to so many bytes are merged together.
+SHORT = 48
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,10 +50,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class BytePairs:
+class BytePairs(BatchEncoder):
     """Encoder and decoder of one tokenizer file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = REMEMBERED_BYTES):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         letters = byte_letters()
@@ -65,10 +71,11 @@ class BytePairs:
         for rank, pair in enumerate(stored["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
-        self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.encoder = Encoder(
-            self.encode_whole, self.special, most=REMEMBERED_PIECES,
-            piece=lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
+        # The same merges as arrays, in the order of their pairs; the last entry is no pair.
+        pairs = sorted((left * len(self.pieces) + right, *made) for (left, right), made in self.merges.items())
+        self.pairs, self.ranks, self.made = np.array([*pairs, (NO_PAIR, NO_PAIR, 0)]).T.copy()
+        super().__init__(map(len, self.pieces), self.special, most)
+        self.specials = regex.compile(self.special_rule or r"(?!)")
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one piece of text after all merges, lowest rank first, leftmost among equals."""
@@ -121,19 +128,80 @@ class BytePairs:
                 put(previous, merges.get((symbols[previous], symbols[here]), (NO_PAIR,))[0])
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def encode_whole(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit integers; special tokens in it get their own ids."""
-        out, at = [], 0
-        for found in [*self.specials.finditer(text), None]:
-            plain = text[at:found.start() if found else len(text)]
-            out += map(self.encoder.pieces.__getitem__, PIECES.findall(plain))
-            if found:
-                out.append(self.special[found[0]].to_bytes(4, "little"))
-                at = found.end()
-        return b"".join(out)
+    def _merge_short(self, symbols: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Merge the pieces that begin ``at`` places in ``symbols``; return how many symbols each has left.
+
+        They are written to the front of the piece's place.  The longest pieces
+        come first; each merge takes one symbol, so pieces that are not done
+        go on with those that are one symbol shorter.
+        """
+        counts = sizes.copy()
+        order = np.argsort(sizes, kind="stable")
+        ends = np.searchsorted(sizes[order], np.arange(sizes.max(initial=0) + 2))
+        rows, table = order[:0], np.zeros((0, len(ends) - 2), symbols.dtype)
+        for size in range(len(ends) - 2, 0, -1):
+            columns = np.arange(size)
+            new = order[ends[size]:ends[size + 1]]
+            rows = np.concatenate([rows, new])
+            table = np.concatenate([table, symbols[at[new, None] + columns]])
+            wanted = table[:, :-1] * len(self.pieces) + table[:, 1:]
+            found = np.searchsorted(self.pairs, wanted)
+            ranks = np.where(self.pairs[found] == wanted, self.ranks[found], NO_PAIR)
+            ranks = np.column_stack([ranks, np.full(len(rows), NO_PAIR)])
+            here = ranks.argmin(1)  # the leftmost among equals
+            each = np.arange(len(rows))
+            more = ranks[each, here] < NO_PAIR
+            symbols[at[rows[~more], None] + columns] = table[~more]
+            counts[rows[~more]] = size
+            rows, table, here, each = rows[more], table[more], here[more], each[more]
+            table[np.arange(len(rows)), here] = self.made[found[each, here]]
+            table = table[columns != here[:, None] + 1].reshape(len(rows), size - 1)
+        return counts
+
+    def _merge_all(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces end to end, and how many each has; special tokens have their own."""
+        data, at = text_bytes(pieces)
+        symbols, sizes = np.array(self.byte_ids)[data], np.diff(at)
+        single = pc.is_in(pieces, pa.array([*self.special], pieces.type)).to_numpy(zero_copy_only=False) | (sizes > SHORT)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[~single] = self._merge_short(symbols, at[:-1][~single], sizes[~single])
+        for row in np.flatnonzero(single):
+            piece = pieces[row].as_py()
+            ids = [self.special[piece]] if piece in self.special else self.merge(piece.encode())
+            symbols[at[row]:at[row] + len(ids)] = ids
+            counts[row] = len(ids)
+        return symbols[stretches(at[:-1], counts)].astype(np.uint32), counts
+
+    def _split(self, text: str) -> Iterator[str]:
+        """Pieces and special tokens of a text; no other piece reads like a special token."""
+        at = 0
+        for found in self.specials.finditer(text):
+            yield from PIECES.findall(text[at:found.start()])
+            yield found[0]
+            at = found.end()
+        yield from PIECES.findall(text[at:])
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        pieces, ends = [], []
+        for text in texts:
+            pieces += self._split(text)
+            ends.append(len(pieces))
+        pieces = pa.array(pieces, pa.large_string()).dictionary_encode()
+        ids, counts = self._merge_all(pieces.dictionary)
+        numbers = pieces.indices.to_numpy()
+        places = stretches((np.cumsum(counts) - counts)[numbers], counts[numbers])
+        total = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts[numbers])])
+        return np.split(ids[places], total[ends])[:-1]
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self.encoder.text(text), "<u4")
+        return self.texts(pa.array([text]))[0]
+
+    def encode_blocks(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """Texts in blocks of bounded size, with their ids end to end and where each text's begin and end."""
+        for low, high in blocks(texts):
+            block = texts.slice(low, high - low)
+            ids, counts = self.texts(block)
+            yield block, ids, np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ``ids``, special tokens included; broken characters become U+FFFD."""
@@ -145,9 +213,8 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _lists(ids: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).view(np.int32)))
+def _lists(ids: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32)))
 
 
 def encode_texts(text: Column, path: str) -> Column:
@@ -157,7 +224,8 @@ def encode_texts(text: Column, path: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = byte_pairs(path)
         for texts in batches:
-            yield _lists([model.encode(t.as_py() or "") for t in texts])
+            for _, ids, ends in model.encode_blocks(texts):
+                yield _lists(ids, ends)
 
     return encode(text)
 
@@ -188,13 +256,12 @@ def encoded_documents(documents: DataFrame, path: str) -> DataFrame:
         release_memory()  # of other functions' tasks in this process
         model = byte_pairs(path)
         for texts in batches:
-            ids, restored = [], []
-            for text in texts:
-                plain = text.as_py() or ""
-                ids.append(model.encode(plain))
-                restored.append(model.decode(ids[-1]) == plain)
-            yield pa.StructArray.from_arrays([_lists(ids), pa.array(restored, pa.bool_())], ["ids", "restored"])
-        model.encoder.forget()
+            for block, ids, ends in model.encode_blocks(texts):
+                restored = [model.decode(ids[low:high]) == (text.as_py() or "")
+                            for text, low, high in zip(block, ends[:-1], ends[1:])]
+                yield pa.StructArray.from_arrays([_lists(ids, ends), pa.array(restored, pa.bool_())],
+                                                 ["ids", "restored"])
+        model.forget()
         release_memory()
 
     return (documents.select("doc_id", "source", "lang", both("text").alias("made"))
@@ -215,16 +282,13 @@ def encoding_digests(documents: DataFrame, path: str) -> DataFrame:
     def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = byte_pairs(path)
         for texts in batches:
-            counts, of_ids, of_texts = [], [], []
-            for text in texts:
-                ids = model.encode(text.as_py() or "")
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(ids).hexdigest())
-                of_texts.append(hashlib.sha256(model.decode(ids).encode()).hexdigest())
-            yield pa.StructArray.from_arrays(
-                [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
-                 pa.array(of_texts, pa.string())],
-                ["n_tokens", "ids_sha256", "decoded_sha256"])
+            for _, ids, ends in model.encode_blocks(texts):
+                parts = [ids[low:high] for low, high in zip(ends[:-1], ends[1:])]
+                of_ids = [hashlib.sha256(part.astype("<u4")).hexdigest() for part in parts]
+                of_texts = [hashlib.sha256(model.decode(part).encode()).hexdigest() for part in parts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(np.diff(ends)), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                    ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return (documents.select("doc_id", digests("text").alias("made"))
             .select("doc_id", "made.*"))

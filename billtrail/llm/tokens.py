@@ -28,6 +28,8 @@ PIECES = regex.compile(
 
 # Entries in each memory of a worker process; a full memory is emptied.
 REMEMBERED = 500_000
+# Bytes of the words that an encoder of whole batches remembers.
+REMEMBERED_BYTES = 8_000_000
 
 
 class LookFurther(Exception):
@@ -37,12 +39,12 @@ class LookFurther(Exception):
 class Memory(dict):
     """Ids as little-endian 32-bit integers, worked out when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = REMEMBERED):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode = encode
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.most:
+        if len(self) >= REMEMBERED:
             self.clear()
         ids = self.encode(key)
         if len(key) < 64:
@@ -53,19 +55,16 @@ class Memory(dict):
 class Encoder:
     """Encodes texts with ``encode``, which must split them as ``PIECES`` does.
 
-    ``piece`` encodes a single piece, if there is a shorter way to do so.
-
     A text may be cut before each of its spaces, unless white space follows
     the space or ends the text there, or a special token is near.  Such texts
     are encoded in one.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str],
-                 piece: Callable[[str], bytes] | None = None, most: int = REMEMBERED):
+    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str]):
         self.encode, self.special = encode, tuple(special)
-        self.pieces = Memory(piece or encode, most)
-        self.starts = Memory(self._stretch, most)
-        self.stretches = Memory(self._after_space, most)
+        self.pieces = Memory(encode)
+        self.starts = Memory(self._stretch)
+        self.stretches = Memory(self._after_space)
 
     def _stretch(self, stretch: str) -> bytes:
         if any(token in stretch for token in self.special):
@@ -77,11 +76,6 @@ class Encoder:
             raise LookFurther
         return self._stretch(" " + stretch)
 
-    def forget(self) -> None:
-        """Empty all memories, so that an idle worker process holds little."""
-        for memory in (self.pieces, self.starts, self.stretches):
-            memory.clear()
-
     def text(self, text: str) -> bytes:
         """Ids of a whole text."""
         first, *rest = text.split(" ")
@@ -120,7 +114,13 @@ OTHERS = ~LETTERS & (_BYTES < 128)
 VISIBLE = ~np.isin(_BYTES, [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class WordEncoder:
+def stretches(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All places of stretches that begin at ``low`` and have ``counts`` places each, end to end."""
+    ends = np.cumsum(counts)
+    return np.repeat(low - ends + counts, counts) + np.arange(counts.sum())
+
+
+class BatchEncoder:
     """Encodes many texts at once from the ids of their words.
 
     Texts are cut where the splitting rule begins a new piece whatever stands
@@ -128,25 +128,29 @@ class WordEncoder:
     letter that ends a run of letters.  So a word has the same ids in every
     text.  Texts with special tokens are not cut.  Array operations find the
     words and lay out the ids; only words that differ within a call are looked
-    up, and only those new to the worker process are encoded.
+    up, and only those new to the worker process are encoded.  How that is
+    done, ``encode_all`` says.
     """
 
-    def __init__(self, tokenizer, most: int = 8_000_000):
-        """``most`` bounds the bytes of the words that are remembered."""
-        self.tokenizer, self.most = tokenizer, most
-        # A byte-level token is written with one letter for each of its bytes.
-        self.lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-        self.special = "|".join(regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-        self._forget()
+    def __init__(self, lengths: Iterable[int], special: Iterable[str], most: int):
+        """``lengths`` are the bytes of each id; ``most`` bounds the bytes of the words that are remembered."""
+        self.lengths, self.most = np.array([*lengths]), most
+        self.special_rule = "|".join(map(regex.escape, special))
+        self.forget()
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text, worked out anew."""
+        raise NotImplementedError
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Forget all words, so that an idle worker process holds little."""
         self.known: dict[str, int] = {}
         self.ids, self.cuts, self.held = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
     def _hold_special(self, texts: pa.Array) -> np.ndarray:
-        if not self.special:
+        if not self.special_rule:
             return np.zeros(len(texts), bool)
-        return pc.match_substring_regex(texts, self.special).fill_null(False).to_numpy(zero_copy_only=False)
+        return pc.match_substring_regex(texts, self.special_rule).fill_null(False).to_numpy(zero_copy_only=False)
 
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Words of all texts, and the number of the word at which each text begins, with the total at the end."""
@@ -162,10 +166,6 @@ class WordEncoder:
         words = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(data))
         return words.dictionary_encode(), np.searchsorted(places, at)
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(encoding.ids, np.uint32)
-                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Encode new words and return their numbers."""
         data, at = text_bytes(words)
@@ -177,9 +177,9 @@ class WordEncoder:
         ids, counts = [], []
         for low in range(0, len(run), 20_000):
             data, at = text_bytes(run.slice(low, 20_000))
-            ids += self._encode([data.tobytes().decode()])
+            ids += self.encode_all([data.tobytes().decode()])
             counts.append(np.diff(np.searchsorted(np.cumsum(self.lengths[ids[-1]]), at, "right")))
-        single = self._encode(others.to_pylist())
+        single = self.encode_all(others.to_pylist())
         counts.append(np.array([len(i) for i in single], np.int64))
         self.ids = np.concatenate([self.ids, *ids, *single])
         self.cuts = np.concatenate([self.cuts, self.cuts[-1] + np.cumsum(np.concatenate(counts))])
@@ -199,15 +199,28 @@ class WordEncoder:
         if new.any():
             unknown = different.filter(pa.array(new))
             if self.held + len(text_bytes(unknown)[0]) > self.most:
-                self._forget()
+                self.forget()
                 new[:], unknown = True, different
             numbers[new] = self._learn(unknown)
         numbers = numbers[words.indices.to_numpy()]
         low = self.cuts[numbers]
         counts = self.cuts[numbers + 1] - low
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(counts)])
-        places = np.repeat(low - ends[:-1], counts) + np.arange(ends[-1])
-        return self.ids[places], np.diff(ends[first])
+        return self.ids[stretches(low, counts)], np.diff(ends[first])
+
+
+class WordEncoder(BatchEncoder):
+    """Encodes new words with the tokenizers library."""
+
+    def __init__(self, tokenizer, most: int = REMEMBERED_BYTES):
+        self.tokenizer = tokenizer
+        # A byte-level token is written with one letter for each of its bytes.
+        super().__init__((len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())),
+                         [token.content for token in tokenizer.get_added_tokens_decoder().values()], most)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(encoding.ids, np.uint32)
+                for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)

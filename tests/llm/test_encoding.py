@@ -77,6 +77,33 @@ def test_known_words_are_not_encoded_again(path):
     assert counted.characters == before
 
 
+def test_byte_pairs_split_known_words_only_once(path, monkeypatch):
+    class Counted:
+        """The splitting rule, which counts the characters it is given."""
+
+        rule, characters = byte_pairs.PIECES, 0
+
+        def findall(self, text):
+            self.characters += len(text)
+            return self.rule.findall(text)
+
+    counted = Counted()
+    monkeypatch.setattr(byte_pairs, "PIECES", counted)
+    own = byte_pairs.BytePairs(path)
+    own.encode("A bill  on roads, rivers, and bridges")
+    before = counted.characters
+    own.encode("A bill  on rivers, bridges, and roads")
+    assert counted.characters == before > 0
+
+
+def test_short_and_long_pieces_are_merged_alike(path):
+    own, library, pick = byte_pairs.BytePairs(path), Tokenizer.from_file(path), random.Random(3)
+    words = ["".join(pick.choices("aeinorst", k=size)) for size in range(1, 3 * byte_pairs.SHORT) for _ in range(5)]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert [ids.tolist() for ids in own.encode_all(words)] == expected
+    assert [own.merge(word.encode()) for word in words] == expected
+
+
 def test_encoded_documents_decode_to_their_text(documents, path):
     rows = byte_pairs.encoded_documents(documents, path).collect()
     assert len(rows) == len(ROWS) and all(row.restored for row in rows)
